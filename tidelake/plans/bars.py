@@ -219,3 +219,11 @@ def largest_trades(trades: DataFrame, k: int = 100, from_ms: int | None = None,
         "s", "t", "p", "v",
         F.round(F.col("notional"), 8).cast(T.DecimalType(38, 8)).alias("notional"),
     )
+
+
+def last_prices(trades: DataFrame) -> DataFrame:
+    """Latest price per symbol: the price of its largest (t, p) trade."""
+    latest = F.max(F.struct("t", "p"))
+    return trades.groupBy("s").agg(
+        latest["t"].alias("last_t"), latest["p"].alias("last_p"), F.count(F.lit(1)).alias("n_trades")
+    )

@@ -32,3 +32,13 @@ def new_location(spark: SparkSession, name: str) -> str:
 def fresh_name(prefix: str) -> str:
     """A table name nobody else uses, for one run."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make RDD and DataFrame checkpoints go to the shared folder of the session."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    sc.setCheckpointDir(shared_dir(spark))
+    return sc.getCheckpointDir()
