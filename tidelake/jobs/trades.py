@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidelake.jobs import table
 from tidelake.operators.trades import clean_trades, typed_trades
-from tidelake.plans import bars, sequences
+from tidelake.plans import bars, changes, positions, sequences, sketches
 
 
 def trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +76,25 @@ def ewma_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def trading_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sequences.trading_sessions(trades(spark, folder))
+
+
+def approx_distinct_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_prices(trades(spark, folder))
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_price_quantiles(trades(spark, folder))
+
+
+def approx_top_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_top_symbols(trades(spark, folder))
+
+
+def position_marks(spark: SparkSession, folder: str) -> DataFrame:
+    current = changes.apply_changes(table(spark, folder, "position_rows"),
+                                    table(spark, folder, "change_events"))
+    return positions.position_marks(current, last_prices(spark, folder))
+
+
+def account_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return positions.account_exposure(position_marks(spark, folder))
