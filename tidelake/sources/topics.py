@@ -35,18 +35,25 @@ def read_topic(
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
+    file_glob: str | None = None,
 ) -> DataFrame:
-    """Records of the landed topics at ``path``, from the earliest offset.
+    """Records of the landed topics in the folder ``path``, from the earliest offset.
 
     ``topics`` narrows to some topics; the filter reaches the Parquet scan.
+    ``file_glob`` keeps only the files of the folder whose names match it.
     """
     if streaming:
-        reader = spark.readStream.schema(_landed_schema(spark, path, fmt)).format(fmt)
+        reader = spark.readStream.schema(_landed_schema(spark, path, fmt, file_glob)).format(fmt)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if file_glob:
+            reader = reader.option("pathGlobFilter", file_glob)
         df = reader.load(path)
     else:
-        df = spark.read.format(fmt).load(path)
+        reader = spark.read.format(fmt)
+        if file_glob:
+            reader = reader.option("pathGlobFilter", file_glob)
+        df = reader.load(path)
     if topics:
         df = df.where(F.col("topic").isin(list(topics)))
     return df
@@ -65,8 +72,12 @@ def read_broker_topic(
     )
 
 
-def _landed_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType:
-    return spark.read.format(fmt).load(path).schema
+def _landed_schema(spark: SparkSession, path: str, fmt: str,
+                   file_glob: str | None = None) -> T.StructType:
+    reader = spark.read.format(fmt)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.load(path).schema
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

@@ -7,16 +7,24 @@ it is reachable from every executor and survives executor loss.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder configured as ``spark.checkpoint.dir``."""
+    """The shared folder configured as ``spark.checkpoint.dir``.
+
+    A cluster must name it. A local session (master ``local``) without one
+    gets a fresh temporary folder, set on the session for later calls.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="tidelake-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
