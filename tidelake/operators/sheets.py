@@ -31,7 +31,7 @@ def split_exports(exports: DataFrame) -> DataFrame:
         "export_id",
         "sheet_id",
         "exported_at",
-        F.transform(F.col("records")[0], lambda h: F.lower(h)).alias("header"),
+        F.transform(F.get(F.col("records"), 0), lambda h: F.lower(h)).alias("header"),
         F.when(F.size("records") > 1, F.slice("records", 2, F.size("records") - 1))
         .otherwise(F.array().cast("array<array<string>>"))
         .alias("data"),
