@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidelake.plans.connect import FILL_COLUMNS
 from tidelake.streaming import pipelines as run
 from tidelake.workspace import new_location
 
@@ -54,3 +55,15 @@ def feed_to_table(spark: SparkSession, folder: str) -> DataFrame:
                               f"{home}/checkpoint-publish", **_landed(folder, "feed_frames"))
     run.start_topic_ingest(spark, f"{home}/topic", f"{home}/table", f"{home}/checkpoint-ingest")
     return spark.read.parquet(f"{home}/table")
+
+
+def sink_topics(spark: SparkSession, folder: str,
+                routes: dict[str, str] | None = None) -> DataFrame:
+    """Land each routed JSON topic in its own table; returns the fills table."""
+    routes = routes or {"ops.fills": "fills", "ops.balances": "balances"}
+    home = new_location(spark, "sink_topics")
+    for topic, name in routes.items():
+        run.start_sink_topic(spark, folder, topic, f"{home}/{name}", f"{home}/checkpoint-{name}",
+                             **_landed(folder, "connect_records"))
+    fills = run.read_landed_table(spark, f"{home}/fills")
+    return fills.select(*[c for c in FILL_COLUMNS if c in fills.columns])

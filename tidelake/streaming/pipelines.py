@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelake.functions.trades import DEFAULT_DECIMAL, TRADE_FIELDS
+from tidelake.operators.connect import land_topic
 from tidelake.operators.frames import frame_trades, parse_frames
 from tidelake.operators.trades import clean_trades, parse_records
 from tidelake.plans import bars
@@ -184,3 +185,32 @@ def start_frames_to_topic(spark: SparkSession, frames_path: str, topic_path: str
 
     query = _writer(frames, checkpoint, available_now, "frames_to_topic").foreachBatch(publish).start()
     return _finish(query, wait)
+
+
+# -- typed JSON topics --------------------------------------------------------
+
+
+def start_sink_topic(spark: SparkSession, source: str, topic: str, table_path: str, checkpoint: str,
+                     available_now: bool = True, wait: bool = True,
+                     file_glob: str | None = None) -> StreamingQuery:
+    """Land one typed JSON topic in an append-only table that follows schema additions.
+
+    Each micro-batch is typed by the schemas its own records declare and
+    written to a folder named by the batch id (a replayed batch overwrites its
+    own folder); reading the table with ``mergeSchema`` unions the columns, so
+    a field added later is a nullable column, null in older rows.
+    """
+    records = read_topic(spark, source, topics=[topic], streaming=True, file_glob=file_glob)
+    distinct = records.dropDuplicates(RECORD_ID)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows = land_topic(batch, topic).drop(*RECORD_ID, "timestamp")
+        rows.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+
+    query = _writer(distinct, checkpoint, available_now, f"sink_{topic}").foreachBatch(land).start()
+    return _finish(query, wait)
+
+
+def read_landed_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """A table written batch by batch, columns merged across batches."""
+    return spark.read.option("mergeSchema", "true").parquet(table_path).drop("batch")
