@@ -52,3 +52,22 @@ def test_dedupe_stream(spark, sf_small, scratch):
     records = spark.read.parquet(f"{sf_small}/topic_records.parquet")
     got = spark.read.parquet(f"{scratch}/d")
     assert _rows(got) == _rows(records.dropDuplicates(["topic", "partition", "offset"]).select(*got.columns))
+
+
+def test_stream_apply_changes_over_batches_and_restarts(spark, sf_small, scratch):
+    from pyspark.sql import functions as F
+
+    from tidelake.plans.changes import apply_changes
+
+    base = spark.read.parquet(f"{sf_small}/position_rows.parquet")
+    events = spark.read.parquet(f"{sf_small}/change_events.parquet")
+    # the log lands in three files, newest first, the last one after a restart
+    parts = [events.where(F.col("offset") % 3 == k) for k in (2, 1, 0)]
+    landing = f"{scratch}/landing"
+    for part in parts[:2]:
+        part.coalesce(1).write.mode("append").parquet(landing)
+    run.start_apply_changes(spark, base, landing, f"{scratch}/t", f"{scratch}/c", max_files_per_trigger=1)
+    parts[2].coalesce(1).write.mode("append").parquet(landing)
+    run.start_apply_changes(spark, base, landing, f"{scratch}/t", f"{scratch}/c", max_files_per_trigger=1)
+    got = run.read_current_version(spark, f"{scratch}/t")
+    assert _rows(got) == _rows(apply_changes(base, events).select(*got.columns))

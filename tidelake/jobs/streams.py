@@ -67,3 +67,13 @@ def sink_topics(spark: SparkSession, folder: str,
                              **_landed(folder, "connect_records"))
     fills = run.read_landed_table(spark, f"{home}/fills")
     return fills.select(*[c for c in FILL_COLUMNS if c in fills.columns])
+
+
+def stream_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Current positions kept up to date from the change stream, merged per micro-batch."""
+    home = new_location(spark, "stream_apply_changes")
+    base = spark.read.parquet(f"{folder.rstrip('/')}/position_rows.parquet")
+    run.start_apply_changes(spark, base, folder, f"{home}/table", f"{home}/checkpoint",
+                            **_landed(folder, "change_events"))
+    current = run.read_current_version(spark, f"{home}/table")
+    return current if current is not None else base

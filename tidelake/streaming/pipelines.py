@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelake.functions.trades import DEFAULT_DECIMAL, TRADE_FIELDS
+from tidelake.operators.changes import POSITION_COLUMNS, position_changes, positions_base
 from tidelake.operators.connect import land_topic
 from tidelake.operators.frames import frame_trades, parse_frames
 from tidelake.operators.trades import clean_trades, parse_records
@@ -214,3 +215,68 @@ def start_sink_topic(spark: SparkSession, source: str, topic: str, table_path: s
 def read_landed_table(spark: SparkSession, table_path: str) -> DataFrame:
     """A table written batch by batch, columns merged across batches."""
     return spark.read.option("mergeSchema", "true").parquet(table_path).drop("batch")
+
+
+# -- change log to current table ---------------------------------------------
+
+
+def _committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Batch ids of the complete versions under ``table_path`` (those with _SUCCESS)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def read_current_version(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The newest complete version of a versioned table, or None before the first."""
+    versions = _committed_versions(spark, table_path)
+    return spark.read.parquet(f"{table_path}/v={versions[-1]}") if versions else None
+
+
+def start_apply_changes(spark: SparkSession, base: DataFrame, source: str, table_path: str,
+                        checkpoint: str, available_now: bool = True, wait: bool = True,
+                        file_glob: str | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the current positions table up to date from the change stream.
+
+    The stream keeps, per key, the change with the greatest log position seen
+    so far (a ``max_by`` aggregation whose state is checkpointed), so an older
+    change arriving late never undoes a newer one, deletes included. Each
+    micro-batch emits only the keys whose latest change moved and merges them
+    into the table: the new version is the previous one without those keys
+    plus their rows that are not deletes, written to ``v=<batch id>``. A
+    replayed batch rebuilds the same version from the same predecessor, so a
+    restart neither loses nor reapplies a batch. Readers take the newest
+    complete version (``read_current_version``).
+    """
+    changes = position_changes(read_topic(spark, source, streaming=True, file_glob=file_glob,
+                                          max_files_per_trigger=max_files_per_trigger))
+    latest = changes.groupBy("position_id").agg(
+        F.max_by(F.struct("op", "after"), F.col("lsn")).alias("w")
+    )
+    base_rows = positions_base(base)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        earlier = [v for v in _committed_versions(spark, table_path) if v < batch_id]
+        current = spark.read.parquet(f"{table_path}/v={earlier[-1]}") if earlier else base_rows
+        touched = batch.select("position_id", F.col("w.op").alias("op"), F.col("w.after").alias("after"))
+        kept = current.join(touched.select("position_id"), "position_id", "left_anti")
+        present = touched.where(F.col("op") != "d").select(
+            *[F.col(f"after.{c}").alias(c) for c in POSITION_COLUMNS]
+        )
+        kept.select(*POSITION_COLUMNS).unionByName(present).write.mode("overwrite").parquet(
+            f"{table_path}/v={batch_id}"
+        )
+
+    query = _writer(latest, checkpoint, available_now, "apply_changes").outputMode("update") \
+        .foreachBatch(merge).start()
+    return _finish(query, wait)
