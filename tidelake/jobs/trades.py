@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidelake.jobs import table
 from tidelake.operators.trades import clean_trades, typed_trades
-from tidelake.plans import bars, changes, positions, sequences, sketches
+from tidelake.plans import bars, changes, correlation, positions, sequences, sketches
 
 
 def trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +98,11 @@ def position_marks(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return positions.account_exposure(position_marks(spark, folder))
+
+
+def return_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return correlation.return_correlation(minute_bars(spark, folder))
+
+
+def symbol_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return correlation.symbol_clusters(daily_bars(spark, folder))
