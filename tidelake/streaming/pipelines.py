@@ -75,8 +75,12 @@ def start_topic_ingest(spark: SparkSession, source: str, table_path: str, checkp
 
 def start_dedupe(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                  available_now: bool = True, wait: bool = True, file_glob: str | None = None) -> StreamingQuery:
-    """Pass each record of the landed topic through once, all columns unchanged."""
+    """Pass each record of the landed topic through once, all columns unchanged.
+
+    Broker times are written as TIMESTAMP instants (times are UTC).
+    """
     records = read_topic(spark, source, streaming=True, file_glob=file_glob).dropDuplicates(RECORD_ID)
+    records = records.withColumn("timestamp", F.col("timestamp").cast("timestamp"))
     query = _writer(records, checkpoint, available_now, "topic_dedupe").format("parquet") \
         .outputMode("append").start(out_path)
     return _finish(query, wait)
