@@ -45,8 +45,7 @@ def parse_trade(text: Column, decimal_type: T.DecimalType = DEFAULT_DECIMAL) ->
     fields are kept. ``t`` must be a JSON integer. Text that is not one whole
     JSON object (empty, cut off, an array) yields null in every field.
     """
-    parsed = F.from_json(text, trade_schema(decimal_type), {"mode": "PERMISSIVE"})
-    return F.struct(*[parsed[f].alias(f) for f in TRADE_FIELDS])
+    return F.from_json(text, trade_schema(decimal_type), {"mode": "PERMISSIVE"})
 
 
 def default_numbers(df, cols=("c", "p", "v")):

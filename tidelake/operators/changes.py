@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidelake.functions.columns import with_parsed
 from tidelake.sources.topics import RECORD_ID, distinct_records
 
 ROW_DECIMAL = T.DecimalType(24, 8)
@@ -65,31 +66,28 @@ SOURCE_SCHEMA = T.StructType(
     ]
 )
 
-_WRAPPER = T.StructType(
-    [T.StructField("schema", T.StringType()), T.StructField("payload", T.StringType())]
-)
-
-
-def unwrap(text: Column) -> Column:
-    """The payload of a ``{schema, payload}`` wrapper, or the text itself."""
-    wrapped = F.from_json(text, _WRAPPER)
-    return F.when(
-        wrapped["schema"].isNotNull() & wrapped["payload"].isNotNull(), wrapped["payload"]
-    ).otherwise(text)
-
-
 def envelope(value: Column, row_wire: T.StructType) -> Column:
-    """The change envelope in ``value`` (bytes), with rows in their wire form."""
-    schema = T.StructType(
-        [
-            T.StructField("before", row_wire),
-            T.StructField("after", row_wire),
-            T.StructField("source", SOURCE_SCHEMA),
-            T.StructField("op", T.StringType()),
-            T.StructField("ts_ms", T.LongType()),
-        ]
+    """The change envelope in ``value`` (bytes), with rows in their wire form.
+
+    The text is parsed once against a schema holding both shapes, the bare
+    envelope and the ``{schema, payload}`` wrapper around one; a value with
+    both wrapper fields stands for its payload.
+    """
+    fields = [
+        T.StructField("before", row_wire),
+        T.StructField("after", row_wire),
+        T.StructField("source", SOURCE_SCHEMA),
+        T.StructField("op", T.StringType()),
+        T.StructField("ts_ms", T.LongType()),
+    ]
+    both = T.StructType(
+        [T.StructField("schema", T.StringType()), T.StructField("payload", T.StructType(fields))]
+        + fields
     )
-    return F.from_json(unwrap(value.cast("string")), schema)
+    parsed = F.from_json(value.cast("string"), both)
+    bare = F.struct(*[parsed[f.name].alias(f.name) for f in fields])
+    return F.when(parsed["schema"].isNotNull() & parsed["payload"].isNotNull(), parsed["payload"]) \
+        .otherwise(bare)
 
 
 def key_field(key: Column, field: str) -> Column:
@@ -137,9 +135,8 @@ def read_changes(events: DataFrame, row_wire: T.StructType) -> DataFrame:
     table_name, before, after (rows typed).
     """
     env = envelope(F.col("value"), row_wire)
-    parsed = events.where(F.col("value").isNotNull()).select(
-        *RECORD_ID, "timestamp", "key", env.alias("e")
-    )
+    parsed = with_parsed(events.where(F.col("value").isNotNull()), env, "e",
+                         *RECORD_ID, "timestamp", "key")
     readable = parsed.where(F.col("e.op").isNotNull())
     return distinct_records(
         readable.select(

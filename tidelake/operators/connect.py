@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidelake.functions.columns import with_parsed
 from tidelake.sources.topics import RECORD_ID, distinct_records
 
 FIELD_TYPES = {"int64": T.LongType(), "int32": T.IntegerType(), "double": T.DoubleType(),
@@ -50,9 +51,7 @@ def read_envelopes(records: DataFrame) -> DataFrame:
     Null values and values that are not a readable envelope drop out.
     """
     env = F.from_json(F.col("value").cast("string"), _ENVELOPE)
-    parsed = records.where(F.col("value").isNotNull()).select(
-        *RECORD_ID, "timestamp", env.alias("e")
-    )
+    parsed = with_parsed(records.where(F.col("value").isNotNull()), env, "e", *RECORD_ID, "timestamp")
     readable = parsed.where(
         F.col("e.schema.fields").isNotNull()
         & F.col("e.payload").isNotNull()

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.functions.columns import with_parsed
+
 NOT_JSON, NO_TYPE, NO_DATA, BAD_TRADE = "not_json", "no_type", "no_data", "bad_trade"
 
 
@@ -55,9 +57,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     on the narrow columns they keep, so the shuffle never carries frame text.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("frame"), F.lit("]")))
-    base = frames.select(
-        "frame_id", "received_at", "frame", wrapped.alias("w")
-    )
+    base = with_parsed(frames, wrapped, "w", "frame_id", "received_at", "frame")
     root = F.variant_get(F.col("w"), "$[0]", "variant")
     one_object = (
         F.col("w").isNotNull()

@@ -23,6 +23,7 @@ from tidelake.functions.trades import (
     decode_value,
     parse_trade,
 )
+from tidelake.functions.columns import with_parsed
 from tidelake.sources.topics import RECORD_ID, distinct_records
 
 
@@ -30,7 +31,8 @@ def parse_records(records: DataFrame, decimal_type: T.DecimalType = DEFAULT_DECI
                   keep=("topic", "partition", "offset")) -> DataFrame:
     """Each record's value parsed to c, p, s, t, v, beside the columns in ``keep``."""
     trade = parse_trade(decode_value(F.col("value")), decimal_type)
-    return records.select(*keep, *[trade[f].alias(f) for f in TRADE_FIELDS])
+    parsed = with_parsed(records, trade, "trade", *keep)
+    return parsed.select(*keep, *[F.col(f"trade.{f}").alias(f) for f in TRADE_FIELDS])
 
 
 def typed_trades(records: DataFrame, decimal_type: T.DecimalType = DEFAULT_DECIMAL) -> DataFrame:
@@ -71,6 +73,17 @@ def exact_product_8(p, v):
     )
 
 
+def time_price_key(t, p):
+    """One DECIMAL(38,0) that orders trades by (t, p): t · 10^18 + p · 10^8.
+
+    p is a positive DECIMAL(18,8), so its unscaled value stays below 10^18 and
+    the key sorts exactly as the pair. A fixed-width key keeps ``min_by`` and
+    ``max_by`` in Spark's hash aggregation, where a struct would force a sort.
+    """
+    wide = T.DecimalType(38, 0)
+    return t.cast(wide) * F.lit(10**18).cast(wide) + (p * F.lit(10**8)).cast(wide)
+
+
 def floor_to(col, width_ms: int):
     """Start of the ``width_ms`` bucket holding epoch-millisecond ``col``."""
     return col - F.pmod(col, F.lit(width_ms))

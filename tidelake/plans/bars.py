@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelake.operators.trades import epoch_ms_to_timestamp, floor_to
+from tidelake.operators.trades import epoch_ms_to_timestamp, floor_to, time_price_key
 
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
@@ -24,15 +24,15 @@ def ohlc_bars(trades: DataFrame, width_ms: int, bucket_col: str) -> DataFrame:
     Open and close are the prices of the trades with the smallest and largest
     (t, p); a null volume adds nothing to the sums.
     """
-    first_last = F.struct("t", "p")
+    order = time_price_key(F.col("t"), F.col("p"))
     return (
         trades.groupBy("s", floor_to(F.col("t"), width_ms).alias(bucket_col))
         .agg(
             F.count(F.lit(1)).alias("n_trades"),
-            F.min(first_last)["p"].alias("open_p"),
+            F.min_by("p", order).alias("open_p"),
             F.max("p").alias("high_p"),
             F.min("p").alias("low_p"),
-            F.max(first_last)["p"].alias("close_p"),
+            F.max_by("p", order).alias("close_p"),
             F.sum("v").alias("volume"),
             F.round(F.sum(F.col("p") * F.col("v")), 8).alias("notional"),
         )
@@ -223,7 +223,8 @@ def largest_trades(trades: DataFrame, k: int = 100, from_ms: int | None = None,
 
 def last_prices(trades: DataFrame) -> DataFrame:
     """Latest price per symbol: the price of its largest (t, p) trade."""
-    latest = F.max(F.struct("t", "p"))
+    order = time_price_key(F.col("t"), F.col("p"))
     return trades.groupBy("s").agg(
-        latest["t"].alias("last_t"), latest["p"].alias("last_p"), F.count(F.lit(1)).alias("n_trades")
+        F.max("t").alias("last_t"), F.max_by("p", order).alias("last_p"),
+        F.count(F.lit(1)).alias("n_trades"),
     )

@@ -19,7 +19,8 @@ def frames_to_topic(frames: DataFrame, symbols: Sequence[str] | None = None) ->
     trades = frame_trades(parse_frames(frames)).drop("received_at")
     if symbols:
         trades = trades.where(F.col("s").isin(list(symbols)))
-    trades = trades.dropDuplicates(["frame_id", "pos"])
+    # copies of a frame are identical rows, so their trades are identical rows too
+    trades = trades.distinct()
     return trades.select(
         "frame_id", "pos", F.encode(F.col("s"), "UTF-8").alias("key"), "c", "p", "s", "t", "v"
     )
@@ -36,7 +37,7 @@ def rejected_frames(frames: DataFrame) -> DataFrame:
     rejected = parse_frames(frames).where(F.col("reason").isNotNull())
     return rejected.select(
         "frame_id", F.col("received_at").cast("timestamp").alias("received_at"), "reason", "frame"
-    ).dropDuplicates(["frame_id"])
+    ).distinct()
 
 
 def frame_kind_counts(frames: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def frame_kind_counts(frames: DataFrame) -> DataFrame:
         F.date_trunc("hour", F.col("received_at").cast("timestamp")).alias("hour"),
         kind.alias("kind"),
         F.coalesce(F.size("trades"), F.lit(0)).cast("bigint").alias("n"),
-    ).dropDuplicates(["frame_id"])
+    ).distinct()
     return per_frame.groupBy("hour", "kind").agg(
         F.count(F.lit(1)).alias("n_frames"), F.sum("n").alias("n_trades")
     )
@@ -61,7 +62,7 @@ def frame_kind_counts(frames: DataFrame) -> DataFrame:
 
 def frame_latency(frames: DataFrame) -> DataFrame:
     """Hourly lag between trade time and frame arrival for published trades."""
-    trades = frame_trades(parse_frames(frames)).dropDuplicates(["frame_id", "pos"])
+    trades = frame_trades(parse_frames(frames)).distinct()
     received = F.col("received_at").cast("timestamp")
     lag = F.unix_millis(received) - F.col("t")
     per_trade = trades.select(F.date_trunc("hour", received).alias("hour"), lag.alias("lag_ms"))

@@ -81,5 +81,17 @@ def _landed_schema(spark: SparkSession, path: str, fmt: str,
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record id; redelivered copies are identical, so any one will do."""
-    return df.dropDuplicates(RECORD_ID)
+    """One row per record id.
+
+    Redelivered copies of a record are identical rows, so any columns computed
+    from a record are identical too, and removing whole-row duplicates keeps
+    exactly one row per (topic, partition, offset). ``df`` must carry the
+    record id. Whole-row ``distinct`` runs as a hash aggregation on the row
+    with partial de-duplication before the shuffle; keeping one row per id
+    with ``dropDuplicates`` would need ``first`` over string and binary
+    columns, which forces a sort-based aggregation.
+    """
+    missing = [c for c in RECORD_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_records needs the record id columns, missing {missing}")
+    return df.distinct()

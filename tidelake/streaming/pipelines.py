@@ -30,7 +30,7 @@ from tidelake.functions.trades import DEFAULT_DECIMAL, TRADE_FIELDS
 from tidelake.operators.changes import POSITION_COLUMNS, position_changes, positions_base
 from tidelake.operators.connect import land_topic
 from tidelake.operators.frames import frame_trades, parse_frames
-from tidelake.operators.trades import clean_trades, parse_records
+from tidelake.operators.trades import clean_trades, parse_records, time_price_key
 from tidelake.plans import bars
 from tidelake.sources.topics import RECORD_ID, read_topic
 
@@ -135,13 +135,13 @@ def start_watermarked_bars(spark: SparkSession, source: str, out_path: str, chec
         F.timestamp_millis("t").alias("ts"),
     ).where(F.col("s").isNotNull() & F.col("t").isNotNull() & (F.col("p") > 0))
     deduped = trades.withWatermark("ts", delay).dropDuplicates([*RECORD_ID, "ts"])
-    first_last = F.struct("t", "p")
+    order = time_price_key(F.col("t"), F.col("p"))
     result = deduped.groupBy("s", F.window("ts", "1 minute").alias("w")).agg(
         F.count(F.lit(1)).alias("n_trades"),
-        F.min(first_last)["p"].cast("double").alias("open_p"),
+        F.min_by("p", order).cast("double").alias("open_p"),
         F.max("p").cast("double").alias("high_p"),
         F.min("p").cast("double").alias("low_p"),
-        F.max(first_last)["p"].cast("double").alias("close_p"),
+        F.max_by("p", order).cast("double").alias("close_p"),
         F.sum("v").cast("double").alias("volume"),
         F.round(F.sum(F.col("p") * F.col("v")), 8).cast("double").alias("notional"),
     ).select(
