@@ -44,3 +44,28 @@ def test_made_up_gaps(spark):
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint")
     got = {tuple(r) for r in offset_gaps(df, 8).collect()}
     assert got == {("t", 0, 3, 4, 2), ("t", 0, 7, 19, 13)}
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_queries_match_reference_sql(spark, request, which):
+    import duckdb
+
+    from tidelake.plans.topics import (
+        OFFSET_GAPS_SQL,
+        REDELIVERIES_SQL,
+        THROUGHPUT_SQL,
+        topic_throughput,
+    )
+
+    folder = request.getfixturevalue(which)
+    records = spark.read.parquet(f"{folder}/topic_records.parquet")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW topic_records AS SELECT * FROM read_parquet('{folder}/topic_records.parquet')")
+    pairs = [
+        (REDELIVERIES_SQL, topic_redeliveries(records)),
+        (OFFSET_GAPS_SQL, offset_gaps(records)),
+        (THROUGHPUT_SQL, topic_throughput(records)),
+    ]
+    for sql, df in pairs:
+        expected = Counter(tuple(r) for r in con.execute(sql).fetchall())
+        assert Counter(tuple(r) for r in df.collect()) == expected

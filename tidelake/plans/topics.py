@@ -130,3 +130,37 @@ def ingest_quality(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_records"),
         n("null_value"), n("unreadable"), n("no_price"), n("zero_price"), n("overflow"), n("late"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating the same results over the landed
+# ``topic_records`` table, used to check the queries above.
+
+REDELIVERIES_SQL = """
+SELECT topic, "partition", "offset", COUNT(*) AS deliveries
+FROM topic_records
+GROUP BY topic, "partition", "offset"
+HAVING COUNT(*) > 1
+"""
+
+OFFSET_GAPS_SQL = """
+WITH present AS (
+  SELECT DISTINCT topic, "partition", "offset" FROM topic_records
+), nexts AS (
+  SELECT topic, "partition", "offset",
+         LEAD("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+  FROM present
+)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM nexts
+WHERE nxt > "offset" + 1
+"""
+
+THROUGHPUT_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM topic_records
+)
+SELECT topic, "partition", date_trunc('minute', "timestamp") AS minute,
+       COUNT(*) AS n_records, SUM(COALESCE(octet_length(value), 0)) AS value_bytes
+FROM records
+GROUP BY topic, "partition", date_trunc('minute', "timestamp")
+"""
