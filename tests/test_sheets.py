@@ -82,3 +82,21 @@ def test_load_sheet_validates_before_writing(spark):
     rows = load_sheet(spark, df, 3, name, append=True).collect()
     assert len(rows) == 3 and ("A:X", "9", None, None, None) in map(tuple, rows)
     assert load_sheet(spark, df, 3, name).count() == 1
+
+
+@pytest.mark.parametrize("append", [False, True])
+def test_streamed_refresh_equals_batch(spark, append, tmp_path):
+    from tidelake.streaming import pipelines as run
+
+    # invented exports landed in two files, the second after a restart
+    df = exports(spark, [HEADER_ONLY, GOOD, RAGGED, EXTRA, REORDERED, NEWER])
+    landing = f"{tmp_path}/landing"
+    for part in ["export_id <= 3", "export_id > 3"]:
+        df.where(part).coalesce(1).write.mode("append").parquet(landing)
+        run.start_sheet_refresh(spark, landing, "sheet-a", f"{tmp_path}/t", f"{tmp_path}/c",
+                                append=append, max_files_per_trigger=1)
+    got = run.read_landed_table(spark, f"{tmp_path}/t") if append else \
+        run.read_current_version(spark, f"{tmp_path}/t")
+    expected = refresh_sheet_append(df, "sheet-a") if append else refresh_sheet(df, "sheet-a")
+    assert sorted(map(tuple, got.select(*expected.columns).collect()), key=str) == \
+        sorted(map(tuple, expected.collect()), key=str)

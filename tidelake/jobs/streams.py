@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidelake.plans.connect import FILL_COLUMNS
+from tidelake.plans.sheets import refresh_sheet, tiers_sheet
 from tidelake.streaming import pipelines as run
 from tidelake.workspace import new_location
 
@@ -77,3 +78,24 @@ def stream_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
                             **_landed(folder, "change_events"))
     current = run.read_current_version(spark, f"{home}/table")
     return current if current is not None else base
+
+
+def _sheet_refresh(spark: SparkSession, folder: str, sheet_id: str | None, append: bool) -> DataFrame:
+    exports = spark.read.parquet(f"{folder.rstrip('/')}/sheet_exports.parquet")
+    sheet = sheet_id or tiers_sheet(exports)
+    home = new_location(spark, "refresh_sheet")
+    run.start_sheet_refresh(spark, folder, sheet, f"{home}/table", f"{home}/checkpoint", append=append,
+                            **_landed(folder, "sheet_exports"))
+    table = run.read_landed_table(spark, f"{home}/table") if append else \
+        run.read_current_version(spark, f"{home}/table")
+    return table if table is not None else refresh_sheet(exports, sheet)
+
+
+def refresh_sheet_stream(spark: SparkSession, folder: str, sheet_id: str | None = None) -> DataFrame:
+    """Overwrite-mode refresh of a sheet (by default the tiers sheet) as a stream of landed files."""
+    return _sheet_refresh(spark, folder, sheet_id, append=False)
+
+
+def refresh_sheet_append_stream(spark: SparkSession, folder: str, sheet_id: str | None = None) -> DataFrame:
+    """Append-mode refresh of a sheet (by default the tiers sheet) as a stream of landed files."""
+    return _sheet_refresh(spark, folder, sheet_id, append=True)

@@ -54,20 +54,25 @@ def file_problem(header: Column, data: Column) -> Column:
     )
 
 
-def judge_exports(exports: DataFrame) -> DataFrame:
+def judge_exports(exports: DataFrame, table_columns: list[str] | None = None) -> DataFrame:
     """Every export judged within its sheet as a refresh in export order would.
 
-    Columns: export_id, sheet_id, exported_at, header, data, table_columns,
-    accepted, reason, n_rows.
+    ``table_columns`` gives the columns of a table that already exists (all
+    exports are then judged against it); without it each sheet's first
+    acceptable export fixes them. Columns: export_id, sheet_id, exported_at,
+    header, data, table_columns, accepted, reason, n_rows.
     """
     split = split_exports(exports).withColumn("problem", file_problem(F.col("header"), F.col("data")))
-    order = F.struct("exported_at", "export_id")
-    fixed = (
-        split.where(F.col("problem").isNull())
-        .groupBy("sheet_id")
-        .agg(F.min_by("header", order).alias("table_columns"))
-    )
-    judged = split.join(fixed, "sheet_id", "left")
+    if table_columns is not None:
+        judged = split.withColumn("table_columns", F.array(*[F.lit(c) for c in table_columns]))
+    else:
+        order = F.struct("exported_at", "export_id")
+        fixed = (
+            split.where(F.col("problem").isNull())
+            .groupBy("sheet_id")
+            .agg(F.min_by("header", order).alias("table_columns"))
+        )
+        judged = split.join(fixed, "sheet_id", "left")
     unknown = F.col("table_columns").isNotNull() & F.exists(
         "header", lambda h: ~F.array_contains(F.col("table_columns"), h)
     )

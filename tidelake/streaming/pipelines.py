@@ -30,6 +30,7 @@ from tidelake.functions.trades import DEFAULT_DECIMAL, TRADE_FIELDS
 from tidelake.operators.changes import POSITION_COLUMNS, position_changes, positions_base
 from tidelake.operators.connect import land_topic
 from tidelake.operators.frames import frame_trades, parse_frames
+from tidelake.operators.sheets import export_rows, judge_exports
 from tidelake.operators.trades import clean_trades, parse_records, time_price_key
 from tidelake.plans import bars
 from tidelake.sources.topics import RECORD_ID, read_topic
@@ -284,3 +285,52 @@ def start_apply_changes(spark: SparkSession, base: DataFrame, source: str, table
     query = _writer(latest, checkpoint, available_now, "apply_changes").outputMode("update") \
         .foreachBatch(merge).start()
     return _finish(query, wait)
+
+
+# -- sheet refreshes ---------------------------------------------------------
+
+
+def start_sheet_refresh(spark: SparkSession, source: str, sheet_id: str, table_path: str,
+                        checkpoint: str, append: bool = False, available_now: bool = True,
+                        wait: bool = True, file_glob: str | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Refresh one sheet's table from its landed exports, each file loaded once.
+
+    Exports are loaded in (exported_at, export_id) order; the first accepted
+    export fixes the table's columns for good and a rejected export changes
+    nothing. In overwrite mode each micro-batch that accepts an export writes
+    its newest accepted export as version ``v=<batch id>``; in append mode it
+    writes the rows of all its accepted exports to ``batch=<batch id>``, and
+    the table is every batch together (``read_landed_table``). Either way a
+    replayed batch rewrites only its own folder.
+    """
+    exports = read_stream(spark, source, file_glob, max_files_per_trigger).where(
+        F.col("sheet_id") == sheet_id
+    )
+
+    def current_columns() -> list[str] | None:
+        if append:
+            try:
+                return read_landed_table(spark, table_path).columns
+            except Exception:
+                return None
+        latest = read_current_version(spark, table_path)
+        return latest.columns if latest is not None else None
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        judged = judge_exports(batch, current_columns()).where(F.col("accepted")).persist()
+        row = judged.select("table_columns").limit(1).first()
+        if row is not None:
+            columns = list(row["table_columns"])
+            if append:
+                export_rows(judged, columns).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+            else:
+                newest = judged.agg(
+                    F.max_by("export_id", F.struct("exported_at", "export_id")).alias("export_id")
+                )
+                export_rows(judged.join(newest, "export_id", "left_semi"), columns) \
+                    .write.mode("overwrite").parquet(f"{table_path}/v={batch_id}")
+        judged.unpersist()
+
+    query = _writer(exports, checkpoint, available_now, "sheet_refresh").foreachBatch(refresh).start()
+    return _finish(query, wait)
