@@ -33,6 +33,7 @@ from tidelake.operators.frames import frame_trades, parse_frames
 from tidelake.operators.sheets import export_rows, judge_exports
 from tidelake.operators.trades import clean_trades, parse_records, time_price_key
 from tidelake.plans import bars
+from tidelake.plans.changes import routed_records
 from tidelake.sources.topics import RECORD_ID, read_topic
 
 
@@ -334,3 +335,24 @@ def start_sheet_refresh(spark: SparkSession, source: str, sheet_id: str, table_p
 
     query = _writer(exports, checkpoint, available_now, "sheet_refresh").foreachBatch(refresh).start()
     return _finish(query, wait)
+
+
+# -- change capture routing ----------------------------------------------------
+
+
+def start_capture_publish(spark: SparkSession, source: str, out_path: str, checkpoint: str,
+                          include=("public.positions", "public.accounts"), prefix: str = "lake",
+                          available_now: bool = True, wait: bool = True,
+                          file_glob: str | None = None) -> StreamingQuery:
+    """Publish the change records of the captured tables to their prefixed topics.
+
+    Each kept record goes, key and value as received, to the landed topic
+    ``<prefix>.<schema>.<table>`` (a ``topic=`` folder under ``out_path``),
+    with its source partition, offset and time. The file sink's commit log
+    makes every record land exactly once across restarts.
+    """
+    records = read_topic(spark, source, streaming=True, file_glob=file_glob).dropDuplicates(RECORD_ID)
+    out = routed_records(records, include, prefix).drop("in_topic", "op", "lsn")
+    query = _writer(out, checkpoint, available_now, "capture_publish").format("parquet") \
+        .partitionBy("topic").outputMode("append").start(out_path)
+    return _finish(query, wait)
