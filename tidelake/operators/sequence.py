@@ -49,8 +49,15 @@ def to_unscaled(col):
 
 
 def from_unscaled(col, precision: int, scale: int = 8):
-    """An unscaled integer back to DECIMAL(precision, scale), exactly."""
-    return (col.cast(T.DecimalType(38, 0)) / F.lit(10**scale)).cast(T.DecimalType(precision, scale))
+    """An unscaled integer back to DECIMAL(precision, scale), exactly.
+
+    The integer is first held as DECIMAL(precision, 0): dividing that by
+    10^scale gives a quotient type with room for every digit (a DECIMAL(38, 0)
+    dividend would leave only 6 decimals in the quotient).
+    """
+    whole = col.cast(T.DecimalType(precision, 0))
+    power = F.lit(10**scale).cast(T.DecimalType(scale + 1, 0))
+    return (whole / power).cast(T.DecimalType(precision, scale))
 
 
 @dataclass
@@ -241,7 +248,8 @@ def scan_partitions(ordered: DataFrame, kind: str) -> DataFrame:
 
 
 def _scan(pdf: pd.DataFrame, carry: Carry | None, kind: str) -> pd.DataFrame:
-    n_ctx = len(carry.tail_t) if carry is not None else 0
+    # the decayed price carries all it needs; the other scans re-read the tail
+    n_ctx = len(carry.tail_t) if carry is not None and kind != "ewma" else 0
     if n_ctx:
         ctx = pd.DataFrame({"s": carry.s, "t": carry.tail_t, "p_u": carry.tail_p, "v_u": carry.tail_v})
         pdf = pd.concat([ctx, pdf], ignore_index=True)
