@@ -69,7 +69,9 @@ def hourly_vwap(trades: DataFrame) -> DataFrame:
             "hour_ms",
             "n_trades",
             F.col("vol").cast("double").alias("volume"),
-            (F.col("pv") / F.col("vol")).cast("double").alias("vwap"),
+            # exact decimal sums, divided as doubles: a decimal quotient of
+            # these types would keep only six decimals
+            (F.col("pv").cast("double") / F.col("vol").cast("double")).alias("vwap"),
         )
     )
 

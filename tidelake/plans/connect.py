@@ -61,7 +61,8 @@ def fill_slippage(fills: DataFrame, trades: DataFrame) -> DataFrame:
     vwap = (
         trades.where(F.col("v") > 0)
         .groupBy("s", floor_to(F.col("t"), MINUTE_MS).alias("minute_ms"))
-        .agg((F.sum(F.col("p") * F.col("v")) / F.sum("v")).cast("double").alias("vwap"))
+        .agg(F.sum(F.col("p") * F.col("v")).alias("pv"), F.sum("v").alias("vol"))
+        .select("s", "minute_ms", (F.col("pv").cast("double") / F.col("vol").cast("double")).alias("vwap"))
     )
     keyed = fills.select("fill_id", "symbol", "side", "price",
                          floor_to(F.col("filled_at"), MINUTE_MS).alias("minute_ms"))
