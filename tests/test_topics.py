@@ -69,3 +69,40 @@ def test_queries_match_reference_sql(spark, request, which):
     for sql, df in pairs:
         expected = Counter(tuple(r) for r in con.execute(sql).fetchall())
         assert Counter(tuple(r) for r in df.collect()) == expected
+
+
+def test_late_trades_and_quality(records):
+    from datetime import timezone
+
+    from test_trade_parse import expected_row
+
+    from tidelake.plans.topics import ingest_quality, late_trades
+
+    distinct = {}
+    for r in records.collect():
+        distinct[(r.topic, r.partition, r.offset)] = r
+    late, quality = set(), Counter()
+    for rid, r in distinct.items():
+        c, p, s, t, v = expected_row(r.value, 22)
+        broker = int(r.timestamp.replace(tzinfo=timezone.utc).timestamp() * 1000)
+        day = r.timestamp.date()
+        is_late = t is not None and broker - t > 60_000
+        if is_late:
+            late.add(rid + (s, t, broker - t))
+        unreadable = r.value is not None and all(x is None for x in (c, p, s, t, v))
+        quality[(r.topic, day, "n")] += 1
+        quality[(r.topic, day, "null")] += r.value is None
+        quality[(r.topic, day, "unreadable")] += unreadable
+        quality[(r.topic, day, "no_price")] += p is None and r.value is not None and not unreadable
+        quality[(r.topic, day, "zero")] += p is not None and p == 0
+        quality[(r.topic, day, "overflow")] += p is not None and abs(p) >= 10_000
+        quality[(r.topic, day, "late")] += is_late
+    got = {(r.topic, r.partition, r.offset, r.s, r.t, r.lag_ms) for r in late_trades(records).collect()}
+    assert got == late
+    for r in ingest_quality(records).collect():
+        key = (r.topic, r.day)
+        assert (r.n_records, r.n_null_value, r.n_unreadable, r.n_no_price, r.n_zero_price, r.n_overflow, r.n_late) == (
+            quality[key + ("n",)], quality[key + ("null",)], quality[key + ("unreadable",)],
+            quality[key + ("no_price",)], quality[key + ("zero",)], quality[key + ("overflow",)],
+            quality[key + ("late",)],
+        )
