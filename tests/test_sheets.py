@@ -100,3 +100,33 @@ def test_streamed_refresh_equals_batch(spark, append, tmp_path):
     expected = refresh_sheet_append(df, "sheet-a") if append else refresh_sheet(df, "sheet-a")
     assert sorted(map(tuple, got.select(*expected.columns).collect()), key=str) == \
         sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_asof_tiers(spark):
+    from decimal import Decimal
+
+    from tidelake.plans.sheets import asof_tier_trades
+
+    # invented tiers exports a minute apart and trades around them, one a day later
+    bodies = [
+        "S,Tier\nA:X,1\nA:X,9\n",
+        RAGGED,
+        "S,Tier\nA:X,2\nB:Y,3\n",
+    ]
+    df = exports(spark, bodies)
+    t0 = int(datetime(2026, 3, 2, 0, 0).timestamp() * 1000)
+    rows = [("A:X", t0 - 1), ("A:X", t0), ("B:Y", t0 + 30_000), ("A:X", t0 + 60_000),
+            ("A:X", t0 + 120_000), ("B:Y", t0 + 86_400_000 * 2), ("C:Z", t0 + 150_000)]
+    trades = spark.createDataFrame(
+        [(s, t, Decimal("1.00000000")) for s, t in rows], "s string, t bigint, p decimal(18,8)"
+    )
+    got = {(r.s, r.t): (r.export_id, r.tier) for r in asof_tier_trades(trades, df, "sheet-a").collect()}
+    assert got == {
+        ("A:X", t0 - 1): (None, None),
+        ("A:X", t0): (1, "1"),
+        ("B:Y", t0 + 30_000): (1, None),
+        ("A:X", t0 + 60_000): (1, "1"),
+        ("A:X", t0 + 120_000): (3, "2"),
+        ("B:Y", t0 + 86_400_000 * 2): (3, "3"),
+        ("C:Z", t0 + 150_000): (3, None),
+    }
