@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.trades import PARITY_DECIMAL, TRADE_FIELDS
+from tidelake.operators.ordering import with_next
 from tidelake.operators.trades import parse_records, typed_trades
 from tidelake.sources.topics import RECORD_ID, distinct_records
 
@@ -49,35 +50,15 @@ def duplicate_trades(records: DataFrame) -> DataFrame:
 def offset_gaps(records: DataFrame, range_size: int = OFFSET_RANGE) -> DataFrame:
     """Runs of offsets missing between the first and last offset of each topic partition.
 
-    Offsets are cut into fixed ranges. Gaps inside a range come from a window
-    over that range alone; gaps that straddle ranges come from one summary row
-    per non-empty range (its first and last offset), linked by a second window
-    over the summaries of a topic partition, a table far smaller than the data.
+    Each present offset is paired with the next one of its topic partition
+    (found per range of ``range_size`` offsets, so no task holds a whole topic
+    partition); a pair further apart than one is a gap.
     """
-    keyed = records.select(*RECORD_ID).withColumn(
-        "bucket", F.floor(F.col("offset") / range_size).cast("bigint")
+    present = records.select(*RECORD_ID).distinct()
+    paired = with_next(present, ["topic", "partition"], "offset", range_size, "next")
+    gaps = paired.where(F.col("next") > F.col("offset") + 1).select(
+        "topic", "partition", (F.col("offset") + 1).alias("gap_start"), (F.col("next") - 1).alias("gap_end")
     )
-    present = keyed.repartition("topic", "partition", "bucket").dropDuplicates(
-        ["topic", "partition", "bucket", "offset"]
-    )
-    in_range = Window.partitionBy("topic", "partition", "bucket").orderBy("offset")
-    inner = (
-        present.withColumn("next", F.lead("offset").over(in_range))
-        .where(F.col("next") > F.col("offset") + 1)
-        .select("topic", "partition", (F.col("offset") + 1).alias("gap_start"),
-                (F.col("next") - 1).alias("gap_end"))
-    )
-    summaries = present.groupBy("topic", "partition", "bucket").agg(
-        F.min("offset").alias("lo"), F.max("offset").alias("hi")
-    )
-    across = Window.partitionBy("topic", "partition").orderBy("bucket")
-    straddling = (
-        summaries.withColumn("next_lo", F.lead("lo").over(across))
-        .where(F.col("next_lo") > F.col("hi") + 1)
-        .select("topic", "partition", (F.col("hi") + 1).alias("gap_start"),
-                (F.col("next_lo") - 1).alias("gap_end"))
-    )
-    gaps = inner.unionByName(straddling)
     return gaps.withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1)
 
 
