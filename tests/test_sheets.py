@@ -130,3 +130,41 @@ def test_asof_tiers(spark):
         ("B:Y", t0 + 86_400_000 * 2): (3, "3"),
         ("C:Z", t0 + 150_000): (3, None),
     }
+
+
+def _python_records(text):
+    import csv
+    import io
+
+    if text.startswith("﻿"):
+        text = text[1:]
+    if text == "":
+        return []
+    return [row if row else [""] for row in csv.reader(io.StringIO(text, newline=""))]
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_history_matches_python_csv(spark, request, which):
+    df = spark.read.parquet(f"{request.getfixturevalue(which)}/sheet_exports.parquet")
+    rows = sorted(df.collect(), key=lambda r: (r.exported_at, r.export_id))
+    table_columns, expected = {}, {}
+    for r in rows:
+        records = _python_records(r.content)
+        header = [h.lower() for h in records[0]] if records else None
+        data = records[1:]
+        reason = None
+        if not data:
+            reason = "empty"
+        elif any(h == "" for h in header) or len(set(header)) != len(header):
+            reason = "bad_header"
+        elif any(len(x) != len(header) for x in data):
+            reason = "ragged"
+        elif any(len(c) > 255 for x in records for c in x):
+            reason = "too_long"
+        elif r.sheet_id in table_columns and any(h not in table_columns[r.sheet_id] for h in header):
+            reason = "unknown_column"
+        if reason is None and r.sheet_id not in table_columns:
+            table_columns[r.sheet_id] = header
+        expected[r.export_id] = (reason is None, reason, len(data) if reason is None else None)
+    got = {r.export_id: (r.accepted, r.reason, r.n_rows) for r in sheet_load_history(df).collect()}
+    assert got == expected
