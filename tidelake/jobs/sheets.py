@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidelake.jobs import table
 from tidelake.jobs.trades import trades
-from tidelake.operators.sheets import judge_exports
 from tidelake.plans import sheets as plan
 from tidelake.workspace import fresh_name
 
@@ -36,19 +34,13 @@ def refresh_sheet_append(spark: SparkSession, folder: str, sheet_id: str | None
     return plan.refresh_sheet_append(exports, _sheet(exports, sheet_id))
 
 
-def _newest_accepted(exports: DataFrame, sheet_id: str, n: int) -> list[int]:
-    judged = judge_exports(exports.where(F.col("sheet_id") == sheet_id)).where(F.col("accepted"))
-    rows = judged.orderBy(F.col("exported_at").desc(), F.col("export_id").desc()).limit(n)
-    return [r["export_id"] for r in rows.select("export_id").collect()]
-
-
 def load_sheet(spark: SparkSession, folder: str, export_id: int | None = None,
                table_name: str | None = None, append: bool = False) -> DataFrame:
     """Load one export into a catalog table; by default the newest tiers export
     into a fresh table."""
     exports = _exports(spark, folder)
     if export_id is None:
-        (export_id,) = _newest_accepted(exports, plan.tiers_sheet(exports), 1)
+        (export_id,) = plan.newest_tier_exports(exports, 1)
     return plan.load_sheet(spark, exports, export_id, table_name or fresh_name("sheet"), append)
 
 
@@ -57,7 +49,7 @@ def sheet_changes(spark: SparkSession, folder: str, export_a: int | None = None,
     """Row changes between two tiers exports; by default the two newest accepted."""
     exports = _exports(spark, folder)
     if export_a is None or export_b is None:
-        ids = _newest_accepted(exports, plan.tiers_sheet(exports), 2)
+        ids = plan.newest_tier_exports(exports, 2)
         export_b, export_a = ids[0], ids[-1]
     return plan.sheet_changes(exports, export_a, export_b)
 

@@ -29,27 +29,52 @@ def sheet_load_history(exports: DataFrame) -> DataFrame:
     )
 
 
-def tiers_sheet(exports: DataFrame) -> str | None:
-    """The symbol-tier sheet: one whose table has exactly the tier columns if
-    any does, then the most accepted exports, then the smallest sheet id."""
-    judged = judge_exports(exports).where(
+def _tier_candidates(exports: DataFrame) -> DataFrame:
+    return judge_exports(exports).where(
         F.col("accepted")
         & F.array_contains("table_columns", "s")
         & F.array_contains("table_columns", "tier")
-    )
+    ).select("sheet_id", "export_id", "exported_at", "table_columns")
+
+
+def _pick_tiers_sheet(candidates: DataFrame) -> str | None:
+    exact = F.array_sort("table_columns") == F.array_sort(F.array(*map(F.lit, TIER_COLUMNS)))
     row = (
-        judged.groupBy("sheet_id")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max(F.array_sort("table_columns") == F.array_sort(F.array(*map(F.lit, TIER_COLUMNS))))
-            .alias("exact"),
-        )
+        candidates.groupBy("sheet_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.max(exact).alias("exact"))
         .orderBy(F.col("exact").desc(), F.col("n").desc(), "sheet_id")
         .first()
     )
     return row["sheet_id"] if row else None
 
 
+def tiers_sheet(exports: DataFrame) -> str | None:
+    """The symbol-tier sheet: one whose table has exactly the tier columns if
+    any does, then the most accepted exports, then the smallest sheet id."""
+    return _pick_tiers_sheet(_tier_candidates(exports))
+
+
+def newest_tier_exports(exports: DataFrame, n: int) -> list[int]:
+    """The ids of the ``n`` newest accepted exports of the symbol-tier sheet.
+
+    The exports are judged once; the small verdict table is cached for the
+    two lookups.
+    """
+    candidates = _tier_candidates(exports).persist()
+    try:
+        sheet = _pick_tiers_sheet(candidates)
+        if sheet is None:
+            return []
+        newest = (
+            candidates.where(F.col("sheet_id") == sheet)
+            .orderBy(F.col("exported_at").desc(), F.col("export_id").desc())
+            .limit(n)
+        )
+        return [r["export_id"] for r in newest.select("export_id").collect()]
+    finally:
+        candidates.unpersist()
+
+
 def _accepted(exports: DataFrame, sheet_id: str) -> tuple[DataFrame, list[str] | None]:
     judged = judge_exports(exports.where(F.col("sheet_id") == sheet_id))
     return judged.where(F.col("accepted")), header_of(judged, sheet_id)
