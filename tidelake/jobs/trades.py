@@ -104,5 +104,9 @@ def return_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return correlation.return_correlation(minute_bars(spark, folder))
 
 
+def return_correlation_window(spark: SparkSession, folder: str) -> DataFrame:
+    return correlation.return_correlation_window(minute_bars(spark, folder))
+
+
 def symbol_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return correlation.symbol_clusters(daily_bars(spark, folder))
