@@ -77,3 +77,41 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays(columns, names=[*kept, *added.names])
 
     return df.mapInArrow(run, schema)
+
+
+FOLD = np.arange(256)
+FOLD[65:91] += 32
+CODE = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)[FOLD]
+PRIME = 0x9E3779B97F4A7C15
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
+
+
+class WordHasher:
+    """Words of texts, runs of the bytes where ``inside`` holds, as 64-bit hashes; A-Z count as a-z."""
+
+    def __init__(self, inside: np.ndarray):
+        self.inside = inside
+        self.grow(SLICE_BYTES + 1)
+
+    def grow(self, n: int) -> None:
+        self.up, self.down = powers(PRIME, n), powers(pow(PRIME, -1, 2**64), n)
+
+    def words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every word, and the n + 1 word offsets of the texts."""
+        if len(data) > len(self.up):
+            self.grow(len(data))
+        inside = self.inside[data]
+        first = inside.copy()
+        first[1:] &= ~inside[:-1]
+        edge = bounds[:-1][bounds[:-1] < len(data)]
+        first[edge] = inside[edge]
+        starts = np.flatnonzero(first)
+        if not len(starts):
+            return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+        total = np.add.reduceat(np.where(inside, CODE[data] * self.up[: len(data)], np.uint64(0)), starts)
+        return total * self.down[starts], np.searchsorted(starts, bounds)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.llm import bpe, decontaminate, language, line_dedup, pages, reshard, secret_scan
+from tidelake.llm import bpe, decontaminate, language, line_dedup, near_dedup, pages, reshard, secret_scan
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -78,3 +78,8 @@ def even_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, keys and other secrets found in every document."""
     return secret_scan.find_secrets(table(spark, folder, "documents").select("doc_id", "text"), keep_text=False)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 75 % of their five-word sequences."""
+    return near_dedup.near_duplicates(table(spark, folder, "documents"))

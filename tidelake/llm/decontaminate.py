@@ -18,48 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.llm.common import SLICE_BYTES, map_texts, text_bytes
+from tidelake.llm.common import WordHasher, map_texts, text_bytes
 
 STEP = 16  # every so many positions a suffix position is kept
 BLOCK_BYTES = 16 << 20  # benchmark text searched for in one pass
 
 WORD = np.zeros(256, bool)
 WORD[48:58] = WORD[65:91] = WORD[97:123] = WORD[128:] = True
-FOLD = np.arange(256)
-FOLD[65:91] += 32
-CODE = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)[FOLD]
-PRIME = 0x9E3779B97F4A7C15
-
-
-def powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
-
-
-class WordHasher:
-    """Words of texts (letters of any script and digits, A-Z lower-cased) as 64-bit hashes."""
-
-    def __init__(self):
-        self.grow(SLICE_BYTES + 1)
-
-    def grow(self, n: int) -> None:
-        self.up, self.down = powers(PRIME, n), powers(pow(PRIME, -1, 2**64), n)
-
-    def words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of every word, and the n + 1 word offsets of the texts."""
-        if len(data) > len(self.up):
-            self.grow(len(data))
-        inside = WORD[data]
-        first = inside.copy()
-        first[1:] &= ~inside[:-1]
-        edge = bounds[:-1][bounds[:-1] < len(data)]
-        first[edge] = inside[edge]
-        starts = np.flatnonzero(first)
-        if not len(starts):
-            return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-        total = np.add.reduceat(np.where(inside, CODE[data] * self.up[: len(data)], np.uint64(0)), starts)
-        return total * self.down[starts], np.searchsorted(starts, bounds)
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -142,7 +107,7 @@ class Phrases:
     """Windows of benchmark items, as symbols of the benchmark's own vocabulary."""
 
     def __init__(self, items: list[tuple[str, str]], window: int):
-        self.hasher = WordHasher()
+        self.hasher = WordHasher(WORD)
         column = pa.array([t or "" for _, t in items], pa.large_string())
         words, at = self.hasher.words(*text_bytes(column))
         self.vocabulary = np.unique(words)

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from tidelake.llm.common import map_texts
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?>(?:[^>"']|"[^"]*"|'[^']*')*))>"""
-    r"|<[!?/]?[a-z][^>]*(?:>|\Z)|<[!?][^>]*(?:>|\Z)|</?\Z",
+    r"<(?:!--.*?(?:-->|\Z)"
+    r"|(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"""|(/?)([a-z][^\s/>]*)((?>(?:[^>"']|"[^"]*"|'[^']*')*))>"""
+    r"|[!?/]?[a-z][^>]*(?:>|\Z)|[!?][^>]*(?:>|\Z)|/?\Z)",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -44,7 +44,7 @@ SPACE = re.compile(r"\s+")
 
 
 def blocks(html: str) -> list[tuple[str, str, int]]:
-    """Text blocks outside page furniture: container path, text, characters of running text."""
+    """Text blocks outside page furniture: container path, undecoded text, size of its running text."""
     found: list[tuple[str, str, int]] = []
     stack: list[tuple[str, str]] = []  # tag, path of containers down to it
     skip = 0  # stack size above the outermost skipped element
@@ -53,8 +53,8 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
 
     def flush() -> None:
         nonlocal links
-        text = SPACE.sub(" ", unescape("".join(pieces))).strip()
-        if text:
+        text = "".join(pieces)
+        if text and not text.isspace():
             running = len(text) - 2 * links if any(t in TEXTUAL for t, _ in stack[-4:]) else 0
             found.append((stack[-1][1] if stack else "", text, running))
         pieces.clear()
@@ -118,11 +118,12 @@ def scores(found: list[tuple[str, str, int]]) -> dict[str, float]:
 def article(found: list[tuple[str, str, int]], path: str | None) -> str:
     """The blocks inside ``path``, or inside the page's best container if it has none there."""
     inside = lambda p: [text for own, text, _ in found if own == p or own.startswith(f"{p}/")]
+    plain = lambda text: SPACE.sub(" ", unescape(text)).strip()
     text = inside(path) if path else []
     if not text:
         own = scores(found)
         text = inside(max(own, key=lambda p: (own[p], p))) if own else [t for _, t, _ in found]
-    return "\n".join(text)
+    return "\n".join(filter(None, map(plain, text)))
 
 
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
