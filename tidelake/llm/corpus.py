@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.llm import bpe, decontaminate, language, line_dedup, near_dedup, pages, reshard, secret_scan
+from tidelake.llm import bpe, decontaminate, language, line_dedup, near_dedup, pages, reshard, secret_scan, vectors
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -83,3 +83,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 75 % of their five-word sequences."""
     return near_dedup.near_duplicates(table(spark, folder, "documents"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors linked by a cosine of at least 0.95."""
+    return vectors.similar_vectors(table(spark, folder, "embeddings"))
