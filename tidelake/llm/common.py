@@ -81,7 +81,8 @@ def map_texts(
 
 FOLD = np.arange(256)
 FOLD[65:91] += 32
-CODE = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)[FOLD]
+CODE_OF_BYTE = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
+CODE = CODE_OF_BYTE[FOLD]
 PRIME = 0x9E3779B97F4A7C15
 
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.llm import bpe, decontaminate, language, line_dedup, near_dedup, pages, reshard, secret_scan, vectors
+from tidelake.llm import bpe, decontaminate, language, line_dedup, near_dedup, pages, passages, reshard, secret_scan, vectors
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -88,3 +88,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors linked by a cosine of at least 0.95."""
     return vectors.similar_vectors(table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes that each document loses because a string of 400 bytes around them occurs elsewhere."""
+    return passages.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"), digests=True)
