@@ -12,12 +12,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidelake.workspace import new_location
 
 SLICE_BYTES = 4 << 20
+BITMAP = 1 << 24
 
 
 def written(df: DataFrame, name: str, *by: str) -> DataFrame:
@@ -27,6 +29,20 @@ def written(df: DataFrame, name: str, *by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def maybe_among(df: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """``df`` with ``_maybe``: false only where no row of ``keys`` has the same ``columns``.
+
+    The keys are folded into a bitmap of ``BITMAP`` bits, so what is broadcast has a fixed bound
+    (4 MB). Rows that are surely not wanted then need no shuffle; a full bitmap spares none.
+    """
+    spot = F.pmod(F.xxhash64(*columns), F.lit(BITMAP))
+    word, bit = F.floor(spot / 64).cast("int"), (spot % 64).cast("int")
+    bits = keys.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bits"))
+    bits = bits.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+    found = df.withColumn("_word", word).join(F.broadcast(bits), "_word", "left")
+    return found.withColumn("_maybe", F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))).drop("_word", "_bits")
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and its n + 1 row offsets; null is empty."""
     if column.null_count:

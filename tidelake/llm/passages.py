@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.llm.common import CODE_OF_BYTE, PRIME, SLICE_BYTES, map_texts, powers, slices, text_bytes, written
+from tidelake.llm.common import CODE_OF_BYTE, PRIME, SLICE_BYTES, map_texts, maybe_among, powers, slices, text_bytes, written
 
 GRAM = 32
 LARGE = 4000  # contexts of a key from which its strings are counted by hash
@@ -228,7 +228,8 @@ def remove_repeats(
         F.collect_list(F.struct("key", "mark", "start", "count", (F.col("n") > LARGE).alias("large"))).alias("asked")
     )
     # copies of a text are equal, so any one of them will do
-    one = docs.where(F.octet_length(text) >= width).select(*tags, text).join(asked, tags)
+    held = maybe_among(docs.where(F.octet_length(text) >= width).select(*tags, text), asked, *tags).where("_maybe")
+    one = held.drop("_maybe").join(asked, tags)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = Hasher(), set()
@@ -304,5 +305,8 @@ def remove_repeats(
         return compute
 
     fields = "n_bytes long, n_removed long, n_spans long, " + ("kept_sha256 string" if digests else "kept binary")
-    joined = docs.join(spans, tags, "left").select(*columns, "_strings")
+    spans = written(spans, "passage_spans")
+    marked = maybe_among(docs, spans, *tags)
+    untouched = marked.where("not _maybe").withColumn("_strings", F.lit(None).cast(spans.schema["_strings"].dataType))
+    joined = marked.where("_maybe").join(spans, tags, "left").unionByName(untouched).select(*columns, "_strings")
     return map_texts(joined, text, fields, remove, ("_strings", text) if digests else ("_strings",))
