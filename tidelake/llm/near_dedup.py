@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.llm.common import WordHasher, map_texts, slices, text_bytes, written
+from tidelake.llm.common import WordHasher, map_texts, maybe_among, slices, text_bytes, written
 from tidelake.llm.components import connected_components
 
 WORDS = 5
@@ -160,7 +160,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     dealt = pairs.join(parts, "a").withColumn("part", F.pmod(F.xxhash64("b"), "parts"))
     hubs = dealt.select("a", "part", F.col("a").alias("id"), F.col("a_set").alias("own"), F.lit(0).alias("role")).distinct()
     asked = hubs.unionByName(dealt.select("a", "part", F.col("b").alias("id"), F.col("b_set").alias("own"), F.lit(1).alias("role")))
-    rows = asked.join(docs, "id").repartition("a", "part").sortWithinPartitions("a", "part", "role")
+    held = maybe_among(docs, asked, "id").where("_maybe").drop("_maybe")
+    rows = asked.join(held, "id").repartition("a", "part").sortWithinPartitions("a", "part", "role")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, key, hub = Shingles(), None, None
@@ -241,6 +242,11 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     Rows without an id stay. Of rows that repeat an id, one stays.
     """
-    gone = near_duplicates(docs, doc_id, text, percent).where(~F.col("kept")).select(doc_id)
-    left = docs.join(gone, doc_id, "left_anti").select(docs.columns)
-    return left.where(F.col(doc_id).isNotNull()).dropDuplicates([doc_id]).unionByName(left.where(F.col(doc_id).isNull()))
+    found = near_duplicates(docs, doc_id, text, percent)
+    groups = found.where(F.col(doc_id).isNotNull()).groupBy(doc_id).agg(F.min("kept").alias("_kept"), F.count("*").alias("_rows"))
+    # only documents that go or repeat an id have to be moved
+    few = written(groups.where("not _kept or _rows > 1").select(F.col(doc_id).alias("_id"), "_kept"), "settled_ids")
+    marked = maybe_among(docs.withColumn("_id", F.col(doc_id).cast("long")), few, "_id")
+    moved = marked.where("_maybe").join(few, "_id", "left").where("_kept is null or _kept")
+    once = moved.where("_kept").dropDuplicates(["_id"]).unionByName(moved.where("_kept is null"))
+    return marked.where("not _maybe").select(docs.columns).unionByName(once.select(docs.columns))
