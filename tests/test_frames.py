@@ -77,3 +77,34 @@ def test_kind_counts_cover_every_frame(spark, sf_small):
     frames = spark.read.parquet(f"{sf_small}/feed_frames.parquet")
     total = sum(r.n_frames for r in frame_kind_counts(frames).collect())
     assert total == frames.select("frame_id").distinct().count()
+
+
+# frames made up for this test: data of every other JSON type, and text after the object
+ODD_FRAMES = [
+    '{"type":"trade","data":"abc"}', '{"type":"trade","data":5}', '{"type":"trade","data":{"s":"A"}}', '{"type":"trade","data":null}',
+    '{"type":"news","data":"abc"}', '{"type":"trade","data":[{"s":"A","t":1}]}] junk', '{"type":"trade","data":[{"s":"A","t":1}]},{"a":1}',
+    '{"type":"trade","data":[{"s":"A","t":1}]}', "", None,
+]
+
+
+def test_odd_data_and_trailing_text_are_judged_not_fatal(spark):
+    rows = [(i, None, f) for i, f in enumerate(ODD_FRAMES)]
+    frames = spark.createDataFrame(rows, "frame_id long, received_at timestamp, frame string")
+    got = {r.frame_id: r.reason for r in rejected_frames(frames).collect()}
+    want = {i: expected_reason(f or "") for i, f in enumerate(ODD_FRAMES)}
+    assert got == {k: v for k, v in want.items() if v}
+    assert frame_kind_counts(frames).count() > 0
+    assert frames_to_topic(frames).count() == 1
+
+
+def test_large_frames_reach_the_table_whole(spark, tmp_path):
+    from tidelake.streaming.pipelines import start_frames_to_topic, start_topic_ingest
+
+    # a made-up frame with more trades than 16 bits count, and the frame after it
+    frame = lambda n: json.dumps({"type": "trade", "data": [{"s": "A:B", "t": i, "p": 1, "v": 1} for i in range(n)]})
+    rows = [(1, frame(70_000)), (2, frame(10))]
+    frames = spark.createDataFrame(rows, "frame_id long, frame string").selectExpr("frame_id", "timestamp_ntz'2026-03-02 00:00:00' received_at", "0L conn_id", "frame")
+    frames.write.parquet(f"{tmp_path}/frames")
+    start_frames_to_topic(spark, f"{tmp_path}/frames", f"{tmp_path}/topic", f"{tmp_path}/bad", f"{tmp_path}/c1")
+    start_topic_ingest(spark, f"{tmp_path}/topic", f"{tmp_path}/table", f"{tmp_path}/c2")
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 70_010

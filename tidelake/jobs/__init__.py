@@ -10,16 +10,5 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The landed table ``name`` under ``folder``, spread over the cluster's cores.
-
-    A landed table stored as fewer file splits than the session has cores
-    (one small file, one row group) would be parsed by that many tasks only;
-    such a table is dealt round-robin over all cores first. Large tables have
-    more splits than cores and are read as they are, with no extra shuffle.
-    Column pruning and filters still reach the scan below the repartition.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """The landed table ``name`` under ``folder``, as it is split on disk."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

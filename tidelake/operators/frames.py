@@ -56,12 +56,15 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     of a landed frame (equal frame_id) are not removed here: callers remove them
     on the narrow columns they keep, so the shuffle never carries frame text.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("frame"), F.lit("]")))
+    # the text's own digest follows it, so text that closes the array early is no valid JSON
+    seal = F.md5(F.col("frame"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("frame"), F.lit(',"'), seal, F.lit('"]')))
     base = with_parsed(frames, wrapped, "w", "frame_id", "received_at", "frame")
     root = F.variant_get(F.col("w"), "$[0]", "variant")
     one_object = (
         F.col("w").isNotNull()
-        & (F.size(F.variant_get(F.col("w"), "$", "array<variant>")) == 1)
+        & (F.size(F.variant_get(F.col("w"), "$", "array<variant>")) == 2)
+        & F.coalesce(F.try_variant_get(F.col("w"), "$[1]", "string") == seal, F.lit(False))
         & F.coalesce(_kind(root).startswith("OBJECT"), F.lit(False))
     )
     type_v = F.variant_get(root, "$.type", "variant")
@@ -69,7 +72,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     ftype = F.variant_get(root, "$.type", "string")
     data_v = F.variant_get(root, "$.data", "variant")
     data_is_array = F.coalesce(_kind(data_v).startswith("ARRAY"), F.lit(False))
-    elements = F.variant_get(root, "$.data", "array<variant>")
+    elements = F.when(data_is_array, F.try_variant_get(root, "$.data", "array<variant>"))
     stage = base.select(
         "frame_id", "received_at", "frame", one_object.alias("one_object"),
         has_type.alias("has_type"), ftype.alias("ftype"), data_is_array.alias("data_is_array"),

@@ -80,8 +80,13 @@ def _accepted(exports: DataFrame, sheet_id: str) -> tuple[DataFrame, list[str] |
     return judged.where(F.col("accepted")), header_of(judged, sheet_id)
 
 
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _empty(spark: SparkSession, columns: list[str]) -> DataFrame:
-    return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns) or "s string")
+    return spark.createDataFrame([], ", ".join(f"{quoted(c)} string" for c in columns) or "s string")
 
 
 def refresh_sheet(exports: DataFrame, sheet_id: str) -> DataFrame:
@@ -214,7 +219,7 @@ def load_sheet(spark: SparkSession, exports: DataFrame, export_id: int, table: s
         if any(h not in columns for h in header):
             raise SheetRejected(f"export {export_id}: unknown_column")
     else:
-        cols = ", ".join(f"`{h}` VARCHAR(255)" for h in header)
+        cols = ", ".join(f"{quoted(h)} VARCHAR(255)" for h in header)
         spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet")
         columns = header
     rows = export_rows(split, columns)

@@ -65,7 +65,7 @@ def offset_gaps(records: DataFrame, range_size: int = OFFSET_RANGE) -> DataFrame
 def late_trades(records: DataFrame, lag_ms_min: int = LATE_MS) -> DataFrame:
     """Records whose broker time is more than ``lag_ms_min`` after their trade time."""
     parsed = parse_records(records, keep=(*RECORD_ID, "timestamp"))
-    lag = broker_ms() - F.col("t")
+    lag = F.try_subtract(broker_ms(), F.col("t"))  # null where it leaves 64 bits
     late = parsed.where(F.col("t").isNotNull() & (lag > lag_ms_min)).select(
         *RECORD_ID, "s", "t", F.col("timestamp").cast("timestamp").alias("broker_ts"),
         lag.alias("lag_ms"),

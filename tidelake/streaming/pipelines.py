@@ -166,8 +166,9 @@ def start_frames_to_topic(spark: SparkSession, frames_path: str, topic_path: str
     Each micro-batch writes its records and its rejected frames to folders
     named by the batch id, so a replayed batch overwrites its own output and a
     restart publishes no frame twice. A broker assigns offsets itself; landed
-    here, a record's offset is derived from its frame and position
-    (frame_id · 2^16 + pos), unique and the same on every replay.
+    here, a record's partition and offset are derived from its frame and position:
+    the offset holds the low 48 bits of frame_id and the low 16 of pos, the
+    partition the rest, so they are unique and the same on every replay.
     """
     frames = read_stream(spark, frames_path, file_glob).dropDuplicates(["frame_id"])
 
@@ -180,8 +181,8 @@ def start_frames_to_topic(spark: SparkSession, frames_path: str, topic_path: str
                 F.to_json(F.struct("c", "p", "s", "t", "v")), "UTF-8"
             ).alias("value"),
             F.lit(topic).alias("topic"),
-            F.lit(0).cast("int").alias("partition"),
-            (F.col("frame_id") * F.lit(1 << 16) + F.col("pos")).alias("offset"),
+            (F.shiftrightunsigned("frame_id", 48) * (1 << 15) + F.shiftright("pos", 16)).cast("int").alias("partition"),
+            F.shiftleft("frame_id", 16).bitwiseOR(F.col("pos").bitwiseAND(F.lit((1 << 16) - 1))).alias("offset"),
             F.col("received_at").alias("timestamp"),
         )
         out.write.mode("overwrite").parquet(f"{topic_path}/batch={batch_id}")
@@ -212,6 +213,8 @@ def start_sink_topic(spark: SparkSession, source: str, topic: str, table_path: s
 
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = land_topic(batch, topic).drop(*RECORD_ID, "timestamp")
+        if not rows.columns:  # no record of the batch declares a field
+            return
         rows.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
     query = _writer(distinct, checkpoint, available_now, f"sink_{topic}").foreachBatch(land).start()
