@@ -76,3 +76,18 @@ def test_ewma_and_sessions(trades):
         for r in sequences.trading_sessions(trades).collect()
     )
     assert got_sessions == sessions
+
+
+def test_results_do_not_depend_on_batch_size(spark, sf_small):
+    trades = clean_trades(spark.read.parquet(f"{sf_small}/topic_records.parquet"))
+    queries = (sequences.trade_sequence, sequences.price_spikes, sequences.trading_sessions)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    whole = [Counter(map(tuple, query(trades).collect())) for query in queries]
+    decayed = {(r.s, r.day_ms): r.last_ewma for r in sequences.ewma_prices(trades).collect()}
+    spark.conf.set(size, "7")
+    try:
+        assert [Counter(map(tuple, query(trades).collect())) for query in queries] == whole
+        again = {(r.s, r.day_ms): r.last_ewma for r in sequences.ewma_prices(trades).collect()}
+    finally:
+        spark.conf.unset(size)
+    assert again == pytest.approx(decayed, rel=1e-12)

@@ -17,3 +17,13 @@ def with_parsed(df: DataFrame, parsed: Column, name: str, *keep: str | Column) -
     parsed value instead of repeating the parse.
     """
     return df.select(*keep, F.explode(F.array(parsed)).alias(name))
+
+
+def instant(col: Column) -> Column:
+    """A stored time as a TIMESTAMP, whatever the session's time zone.
+
+    Times stored without a zone are UTC; a plain cast would read them in the session's zone.
+    """
+    since = (col - F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).cast("interval second").cast("decimal(18,6)")
+    utc = F.timestamp_micros((since * 1_000_000).cast("long"))
+    return F.when(F.typeof(col) == "timestamp_ntz", utc).otherwise(col.cast("timestamp"))

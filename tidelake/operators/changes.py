@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelake.functions.columns import with_parsed
+from tidelake.functions.columns import instant, with_parsed
 from tidelake.sources.topics import RECORD_ID, distinct_records
 
 ROW_DECIMAL = T.DecimalType(24, 8)
@@ -128,7 +128,12 @@ def row_struct_type(wire: T.StructType) -> T.StructType:
 
 
 def read_changes(events: DataFrame, row_wire: T.StructType) -> DataFrame:
-    """Readable change records, one per record id.
+    """Readable change records, one per record id; see ``landed_changes``."""
+    return distinct_records(landed_changes(events, row_wire))
+
+
+def landed_changes(events: DataFrame, row_wire: T.StructType) -> DataFrame:
+    """Readable change records as often as they were delivered.
 
     Tombstones and values that are not a change envelope drop out. Columns:
     topic, partition, offset, timestamp, key, op, lsn, tx_id, ts_ms, schema_name,
@@ -138,20 +143,18 @@ def read_changes(events: DataFrame, row_wire: T.StructType) -> DataFrame:
     parsed = with_parsed(events.where(F.col("value").isNotNull()), env, "e",
                          *RECORD_ID, "timestamp", "key")
     readable = parsed.where(F.col("e.op").isNotNull())
-    return distinct_records(
-        readable.select(
-            *RECORD_ID,
-            "timestamp",
-            "key",
-            F.col("e.op").alias("op"),
-            F.col("e.source.lsn").alias("lsn"),
-            F.col("e.source.txId").alias("tx_id"),
-            F.col("e.ts_ms").alias("ts_ms"),
-            F.col("e.source.schema").alias("schema_name"),
-            F.col("e.source.table").alias("table_name"),
-            typed_row(F.col("e.before"), row_wire).alias("before"),
-            typed_row(F.col("e.after"), row_wire).alias("after"),
-        )
+    return readable.select(
+        *RECORD_ID,
+        "timestamp",
+        "key",
+        F.col("e.op").alias("op"),
+        F.col("e.source.lsn").alias("lsn"),
+        F.col("e.source.txId").alias("tx_id"),
+        F.col("e.ts_ms").alias("ts_ms"),
+        F.col("e.source.schema").alias("schema_name"),
+        F.col("e.source.table").alias("table_name"),
+        typed_row(F.col("e.before"), row_wire).alias("before"),
+        typed_row(F.col("e.after"), row_wire).alias("after"),
     )
 
 
@@ -159,9 +162,10 @@ def table_changes(events: DataFrame, schema: str, table: str, row_wire: T.Struct
                   key: str) -> DataFrame:
     """Changes of one captured table: key, op, lsn and the typed after row.
 
-    The key comes from ``after``, or from ``before`` for deletes.
+    The key comes from ``after``, or from ``before`` for deletes. A change delivered twice is
+    there twice: the latest change per key is the same with copies, so they need no shuffle.
     """
-    changes = read_changes(events, row_wire).where(
+    changes = landed_changes(events, row_wire).where(
         (F.col("schema_name") == schema) & (F.col("table_name") == table)
     )
     key_col = F.when(F.col("op") == "d", F.col(f"before.{key}")).otherwise(F.col(f"after.{key}"))
@@ -199,7 +203,7 @@ def fold(changes: DataFrame, key: str, columns: list[str], base: DataFrame | Non
 def _as_typed(base: DataFrame, name: str) -> Column:
     dtype = base.schema[name].dataType
     if isinstance(dtype, T.TimestampNTZType):
-        return F.col(name).cast("timestamp").alias(name)
+        return instant(F.col(name)).alias(name)
     return F.col(name).alias(name)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelake.functions.columns import with_parsed
+from tidelake.functions.columns import instant, with_parsed
 from tidelake.sources.topics import RECORD_ID, distinct_records
 
 FIELD_TYPES = {"int64": T.LongType(), "int32": T.IntegerType(), "double": T.DoubleType(),
@@ -116,7 +116,7 @@ def wrap_rows(df: DataFrame, key: list[str], name: str, optional: set[str] = fro
         if isinstance(f.dataType, T.DecimalType):
             return c.cast("string").alias(f.name), "string"
         if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            return F.unix_micros(c.cast("timestamp")).alias(f.name), "int64"
+            return F.unix_micros(instant(c)).alias(f.name), "int64"
         return c.alias(f.name), _connect_type(f.dataType)
 
     def envelope(fields: list[T.StructField], suffix: str) -> Column:

@@ -5,7 +5,7 @@ weighted prices and activity sessions all need each symbol's trades in order.
 A window partitioned by symbol would send every trade of a symbol to one task,
 and a single symbol may carry a third of all trades. Instead the trades are
 range-partitioned on (symbol, order columns), which splits a hot symbol across
-many partitions of bounded size, and each partition is scanned with numpy.
+many partitions, and each partition is scanned with numpy, one Arrow batch at a time.
 
 Only the first symbol of a partition can have trades in earlier partitions,
 because the data is globally sorted. A first pass therefore reduces every
@@ -16,12 +16,15 @@ partition order into the state each partition starts from, the way
 each partition from that state. The sorted data is checkpointed to the shared
 checkpoint folder between the passes, so both passes see identical partitions
 and an executor loss recomputes nothing upstream.
+
+Batches of a partition are chained by the same summaries, so memory depends on the
+batch size and not on the number of trades in a partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -61,17 +64,47 @@ def from_unscaled(col, precision: int, scale: int = 8):
 
 
 @dataclass
-class Carry:
-    """State of one symbol at the end of the partitions before a partition."""
+class Run:
+    """What a run of sorted trades leaves behind: the state of its last symbol.
+
+    ``ewma`` is the decayed price if the run starts the symbol; had it gone on from the price
+    ``e``, it would be ``decay * e + ewma_from_zero``.
+    """
 
-    s: str
-    n: int = 0
-    tail_t: list = field(default_factory=list)
-    tail_p: list = field(default_factory=list)
-    tail_v: list = field(default_factory=list)
-    ewma: float | None = None
-    last_t: int | None = None
-    session_start: int | None = None
+    first_s: str
+    last_s: str
+    n: int
+    tail_t: list
+    tail_p: list
+    tail_v: list
+    decay: float
+    ewma_from_zero: float
+    ewma: float
+    first_t: int
+    last_t: int
+    unbroken: bool
+    session_start: int
+
+    def then(self, later: Run) -> Run:
+        """This run and the one that follows it, as one."""
+        if not self.last_s == later.first_s == later.last_s:
+            return replace(later, first_s=self.first_s)
+        near = later.first_t - self.last_t < SESSION_GAP_MS
+        return Run(
+            first_s=self.first_s,
+            last_s=self.last_s,
+            n=self.n + later.n,
+            tail_t=(self.tail_t + later.tail_t)[-TAIL:],
+            tail_p=(self.tail_p + later.tail_p)[-TAIL:],
+            tail_v=(self.tail_v + later.tail_v)[-TAIL:],
+            decay=self.decay * later.decay,
+            ewma_from_zero=later.decay * self.ewma_from_zero + later.ewma_from_zero,
+            ewma=later.decay * self.ewma + later.ewma_from_zero,
+            first_t=self.first_t,
+            last_t=later.last_t,
+            unbroken=self.unbroken and later.unbroken and near,
+            session_start=self.session_start if later.unbroken and near else later.session_start,
+        )
 
 
 SORT_COLS = ["s", "t", "p_u", "v_u"]
@@ -101,7 +134,7 @@ SUMMARY_SCHEMA = T.StructType(
         T.StructField("tail_v", T.ArrayType(T.LongType())),
         T.StructField("decay", T.DoubleType()),
         T.StructField("ewma_from_zero", T.DoubleType()),
-        T.StructField("ewma_fresh", T.DoubleType()),
+        T.StructField("ewma", T.DoubleType()),
         T.StructField("first_t", T.LongType()),
         T.StructField("last_t", T.LongType()),
         T.StructField("unbroken", T.BooleanType()),
@@ -118,43 +151,45 @@ def _ewma(x: np.ndarray, start: float | None) -> np.ndarray:
     return pd.Series(seeded).ewm(alpha=EWMA_ALPHA, adjust=False).mean().to_numpy()[1:]
 
 
-def _summaries(batches: Iterator[pd.DataFrame], pid: int) -> Iterator[pd.DataFrame]:
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
+def summary(pdf: pd.DataFrame) -> Run:
+    """The run of one batch of sorted trades."""
     last_s = pdf["s"].iat[-1]
     seg = pdf[pdf["s"] == last_s]
     t = seg["t"].to_numpy(dtype="int64")
-    p = seg["p_u"].to_numpy(dtype="int64")
-    x = p / SCALE
+    x = seg["p_u"].to_numpy(dtype="int64") / SCALE
     n = len(seg)
     weights = (1 - EWMA_ALPHA) ** np.arange(n - 1, -1, -1)
-    gaps = np.diff(t) >= SESSION_GAP_MS
-    starts = np.flatnonzero(gaps) + 1
+    starts = np.flatnonzero(np.diff(t) >= SESSION_GAP_MS) + 1
     tail = seg.iloc[-TAIL:]
-    yield pd.DataFrame(
-        {
-            "pid": [pid],
-            "first_s": [pdf["s"].iat[0]],
-            "last_s": [last_s],
-            "n": [n],
-            "tail_t": [tail["t"].astype("int64").tolist()],
-            "tail_p": [tail["p_u"].astype("int64").tolist()],
-            "tail_v": [tail["v_u"].astype("int64").tolist()],
-            "decay": [(1 - EWMA_ALPHA) ** n],
-            "ewma_from_zero": [float(np.sum(EWMA_ALPHA * weights * x))],
-            "ewma_fresh": [float(_ewma(x, None)[-1])],
-            "first_t": [int(t[0])],
-            "last_t": [int(t[-1])],
-            "unbroken": [len(starts) == 0],
-            "session_start": [int(t[starts[-1]]) if len(starts) else int(t[0])],
-        }
+    return Run(
+        first_s=pdf["s"].iat[0],
+        last_s=last_s,
+        n=n,
+        tail_t=tail["t"].astype("int64").tolist(),
+        tail_p=tail["p_u"].astype("int64").tolist(),
+        tail_v=tail["v_u"].astype("int64").tolist(),
+        decay=(1 - EWMA_ALPHA) ** n,
+        ewma_from_zero=float(np.sum(EWMA_ALPHA * weights * x)),
+        ewma=float(_ewma(x, None)[-1]),
+        first_t=int(t[0]),
+        last_t=int(t[-1]),
+        unbroken=len(starts) == 0,
+        session_start=int(t[starts[-1]]) if len(starts) else int(t[0]),
     )
 
 
-def partition_carries(ordered: DataFrame) -> dict[int, Carry]:
-    """The state each partition's first symbol starts from, keyed by partition id.
+def chained(batches: Iterator[pd.DataFrame], before: Run | None) -> Iterator[tuple[pd.DataFrame, Run | None, Run]]:
+    """Every batch that has rows, with the run before it and the run up to its end."""
+    for pdf in batches:
+        if len(pdf):
+            own = summary(pdf)
+            after = before.then(own) if before else own
+            yield pdf, before, after
+            before = after
+
+
+def partition_carries(ordered: DataFrame) -> dict[int, Run]:
+    """The run before each partition that has one, keyed by partition id.
 
     One summary row per partition reaches the driver, so this is bounded by
     the partition count, not by the data.
@@ -163,37 +198,21 @@ def partition_carries(ordered: DataFrame) -> dict[int, Carry]:
     def summarize(batches):
         from pyspark import TaskContext
 
-        yield from _summaries(batches, TaskContext.get().partitionId())
+        last = None
+        for _, _, last in chained(batches, None):
+            pass
+        if last:
+            yield pd.DataFrame([{"pid": TaskContext.get().partitionId(), **asdict(last)}])
 
     rows = ordered.mapInPandas(summarize, SUMMARY_SCHEMA).collect()
-    carries: dict[int, Carry] = {}
-    state: Carry | None = None
-    for r in sorted(rows, key=lambda r: r.pid):
-        carries[r.pid] = state if state is not None and state.s == r.first_s else None
-        continues = state is not None and r.first_s == r.last_s and state.s == r.last_s
-        if continues:
-            joined = r.unbroken and r.first_t - state.last_t < SESSION_GAP_MS
-            state = Carry(
-                s=r.last_s,
-                n=state.n + r.n,
-                tail_t=(state.tail_t + list(r.tail_t))[-TAIL:],
-                tail_p=(state.tail_p + list(r.tail_p))[-TAIL:],
-                tail_v=(state.tail_v + list(r.tail_v))[-TAIL:],
-                ewma=r.decay * state.ewma + r.ewma_from_zero,
-                last_t=r.last_t,
-                session_start=state.session_start if joined else r.session_start,
-            )
-        else:
-            state = Carry(
-                s=r.last_s,
-                n=r.n,
-                tail_t=list(r.tail_t),
-                tail_p=list(r.tail_p),
-                tail_v=list(r.tail_v),
-                ewma=r.ewma_fresh,
-                last_t=r.last_t,
-                session_start=r.session_start,
-            )
+    carries: dict[int, Run] = {}
+    before: Run | None = None
+    for row in sorted(rows, key=lambda r: r.pid):
+        own = row.asDict()
+        pid = own.pop("pid")
+        if before:
+            carries[pid] = before
+        before = before.then(Run(**own)) if before else Run(**own)
     return carries
 
 
@@ -237,21 +256,18 @@ def scan_partitions(ordered: DataFrame, kind: str) -> DataFrame:
     def scan(batches):
         from pyspark import TaskContext
 
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        carry = carries.get(TaskContext.get().partitionId())
-        yield _scan(pdf, carry, kind)
+        for pdf, before, _ in chained(batches, carries.get(TaskContext.get().partitionId())):
+            goes_on = before is not None and before.last_s == pdf["s"].iat[0]
+            yield _scan(pdf, before if goes_on else None, kind)
 
     return ordered.mapInPandas(scan, schema)
 
 
-def _scan(pdf: pd.DataFrame, carry: Carry | None, kind: str) -> pd.DataFrame:
+def _scan(pdf: pd.DataFrame, carry: Run | None, kind: str) -> pd.DataFrame:
     # the decayed price carries all it needs; the other scans re-read the tail
     n_ctx = len(carry.tail_t) if carry is not None and kind != "ewma" else 0
     if n_ctx:
-        ctx = pd.DataFrame({"s": carry.s, "t": carry.tail_t, "p_u": carry.tail_p, "v_u": carry.tail_v})
+        ctx = pd.DataFrame({"s": carry.last_s, "t": carry.tail_t, "p_u": carry.tail_p, "v_u": carry.tail_v})
         pdf = pd.concat([ctx, pdf], ignore_index=True)
     keys = pdf["s"].to_numpy(dtype=object)
     t = pdf["t"].to_numpy(dtype="int64")

@@ -26,6 +26,9 @@ from tidelake.functions.trades import (
 from tidelake.functions.columns import with_parsed
 from tidelake.sources.topics import RECORD_ID, distinct_records
 
+# Epoch milliseconds of the first and last instant of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
 
 def parse_records(records: DataFrame, decimal_type: T.DecimalType = DEFAULT_DECIMAL,
                   keep=("topic", "partition", "offset")) -> DataFrame:
@@ -59,18 +62,15 @@ def notional(p, v):
 
 
 def exact_product_8(p, v):
-    """p·v of two DECIMAL(38,16) values, rounded half-up to 8 decimals.
+    """p·v rounded half-up to 8 decimals, for decimals of up to 16 decimals.
 
-    A plain product of two (38,16) decimals keeps only 6 decimals, so values
-    that fit are first narrowed to (24,16) and (28,16), whose product is held
-    with 17 decimals; values beyond that fall back to the plain product.
+    Spark keeps 6 decimals of so wide a product, and rounds to them once, from all digits. The
+    product of 100·p and v therefore holds 8 decimals of p·v, and is moved back by two places.
+    Null if either is null, if p reaches 10^20 or the product 10^27.
     """
-    narrow = p.try_cast(T.DecimalType(24, 16)) * v.try_cast(T.DecimalType(28, 16))
-    exact = F.round(narrow, 8).cast(T.DecimalType(38, 8))
-    wide = F.round(p * v, 8).cast(T.DecimalType(38, 8))
-    return F.when(p.isNull() | v.isNull(), F.lit(None).cast(T.DecimalType(38, 8))).otherwise(
-        F.coalesce(exact, wide)
-    )
+    hundredfold = p.try_cast(T.DecimalType(36, 16)) * F.lit(100).cast(T.DecimalType(3, 0))
+    product = F.try_multiply(hundredfold, v.cast(T.DecimalType(38, 16)))
+    return (product.try_cast(T.DecimalType(35, 6)) * F.lit("0.01").cast(T.DecimalType(2, 2))).cast(T.DecimalType(38, 8))
 
 
 def time_price_key(t, p):
@@ -85,10 +85,10 @@ def time_price_key(t, p):
 
 
 def floor_to(col, width_ms: int):
-    """Start of the ``width_ms`` bucket holding epoch-millisecond ``col``."""
-    return col - F.pmod(col, F.lit(width_ms))
+    """Start of the ``width_ms`` bucket holding epoch-millisecond ``col``; null if it leaves 64 bits."""
+    return F.try_subtract(col, F.pmod(col, F.lit(width_ms)))
 
 
 def epoch_ms_to_timestamp(col):
-    """Epoch milliseconds as a TIMESTAMP instant."""
-    return F.timestamp_millis(col)
+    """Epoch milliseconds as a TIMESTAMP instant; null outside the years 1 to 9999."""
+    return F.when(col.between(FIRST_MS, LAST_MS), F.timestamp_millis(col))

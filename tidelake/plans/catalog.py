@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.errors import AnalysisException, ParseException
+from pyspark.errors import AnalysisException, ArithmeticException, ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -54,23 +54,27 @@ def by_location(spark: SparkSession, location: str, fmt: str = "parquet") -> Dat
 
 
 def run_sql(spark: SparkSession, statement: str, attempts: int = 11, pause_s: float = 30.0) -> DataFrame:
-    """Run one SQL statement, retrying failures that may pass (not bad SQL).
+    """The result of one SQL statement, planned again if its tables can't be reached.
 
-    The statement is planned and its result materialised on each attempt, at
-    most ``attempts`` times with ``pause_s`` seconds between them. Errors in
-    the statement itself (parse or analysis errors) fail at once.
+    A query comes back as a lazy DataFrame; nothing of its result is held, and Spark itself
+    repeats failed tasks when it runs. Planning a query reads table metadata, which may fail
+    for a moment: it is tried up to ``attempts`` times, ``pause_s`` seconds apart. Errors in
+    the statement fail at once, and a statement that writes is never run twice.
     """
-    last: Exception | None = None
-    for attempt in range(attempts):
+    for _ in range(attempts - 1 if is_query(spark, statement) else 0):
         try:
-            df = spark.sql(statement).cache()
-            df.count()
-            return df
-        except (ParseException, AnalysisException):
-            raise
-        except Exception as err:
-            last = err
-            if attempt + 1 < attempts:
-                time.sleep(pause_s)
-    raise RuntimeError(f"SQL failed after {attempts} attempts") from last
-
+            return spark.sql(statement)
+        except PySparkException as err:
+            if isinstance(err, (ParseException, AnalysisException, ArithmeticException)):
+                raise
+            time.sleep(pause_s)
+    return spark.sql(statement)
+
+
+def is_query(spark: SparkSession, statement: str) -> bool:
+    """Whether ``statement`` only reads: Spark accepts it as a subquery."""
+    try:
+        spark.sql(f"EXPLAIN SELECT * FROM (\n{statement}\n)")
+    except ParseException:
+        return False
+    return True

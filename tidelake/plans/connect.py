@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.functions.columns import instant
 from tidelake.operators.changes import POSITION_COLUMNS
 from tidelake.operators.connect import land_topic, read_envelopes, wrap_rows
 from tidelake.operators.trades import floor_to
@@ -40,8 +41,8 @@ def connect_schema_versions(records: DataFrame) -> DataFrame:
     names = F.array_join(F.transform("fields", lambda f: f["field"]), ",")
     return envelopes.groupBy("topic", names.alias("schema_fields")).agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.min("timestamp").cast("timestamp").alias("first_ts"),
-        F.max("timestamp").cast("timestamp").alias("last_ts"),
+        instant(F.min("timestamp")).alias("first_ts"),
+        instant(F.max("timestamp")).alias("last_ts"),
     )
 
 

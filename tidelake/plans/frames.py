@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.functions.columns import instant
 from tidelake.functions.trades import encode_trade
 from tidelake.operators.frames import frame_trades, parse_frames
 
@@ -36,7 +37,7 @@ def rejected_frames(frames: DataFrame) -> DataFrame:
     """Frames the validation rejects, with the first failed check."""
     rejected = parse_frames(frames).where(F.col("reason").isNotNull())
     return rejected.select(
-        "frame_id", F.col("received_at").cast("timestamp").alias("received_at"), "reason", "frame"
+        "frame_id", instant(F.col("received_at")).alias("received_at"), "reason", "frame"
     ).distinct()
 
 
@@ -51,7 +52,7 @@ def frame_kind_counts(frames: DataFrame) -> DataFrame:
     )
     per_frame = parsed.select(
         "frame_id",
-        F.date_trunc("hour", F.col("received_at").cast("timestamp")).alias("hour"),
+        F.date_trunc("hour", instant(F.col("received_at"))).alias("hour"),
         kind.alias("kind"),
         F.coalesce(F.size("trades"), F.lit(0)).cast("bigint").alias("n"),
     ).distinct()
@@ -63,7 +64,7 @@ def frame_kind_counts(frames: DataFrame) -> DataFrame:
 def frame_latency(frames: DataFrame) -> DataFrame:
     """Hourly lag between trade time and frame arrival for published trades."""
     trades = frame_trades(parse_frames(frames)).distinct()
-    received = F.col("received_at").cast("timestamp")
+    received = instant(F.col("received_at"))
     lag = F.unix_millis(received) - F.col("t")
     per_trade = trades.select(F.date_trunc("hour", received).alias("hour"), lag.alias("lag_ms"))
     return per_trade.groupBy("hour").agg(

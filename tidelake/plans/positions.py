@@ -6,19 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MARK = T.DecimalType(38, 8)
-
+from tidelake.operators.trades import exact_product_8
 
-def exact_mark(qty, price):
-    """qty · price rounded half-up to 8 decimals, without intermediate rounding.
-
-    A DECIMAL(24,8) by DECIMAL(18,8) product would be cut to 11 decimals before
-    the final rounding; narrowing both sides first keeps all 16 decimals for
-    any quantity under 10^12 and price under 10^9, and larger values fall back
-    to the plain product.
-    """
-    narrow = qty.try_cast(T.DecimalType(20, 8)) * price.try_cast(T.DecimalType(17, 8))
-    return F.coalesce(F.round(narrow, 8), F.round(qty * price, 8)).cast(MARK)
+MARK = T.DecimalType(38, 8)
 
 
 def position_marks(positions: DataFrame, last_prices: DataFrame) -> DataFrame:
@@ -26,7 +16,7 @@ def position_marks(positions: DataFrame, last_prices: DataFrame) -> DataFrame:
     open_positions = positions.where(F.col("status") == "open")
     prices = last_prices.select(F.col("s").alias("symbol"), "last_p")
     joined = open_positions.join(prices, "symbol", "left")
-    mark = exact_mark(F.col("qty"), F.col("last_p"))
+    mark = exact_product_8(F.col("qty"), F.col("last_p"))
     signed = F.when(F.col("side") == "short", -mark).otherwise(mark)
     return joined.select(
         "position_id", "account_id", "symbol", "side", "qty", "last_p",

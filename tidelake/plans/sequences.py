@@ -1,8 +1,8 @@
 """Queries over each symbol's trades in order: numbering, jumps, decay, sessions.
 
 All of them run on ``operators.sequence``: one range-partitioned sort of the
-narrow trade columns, then a vectorised scan per partition. No task ever holds
-more than one range partition, however many trades a single symbol has.
+narrow trade columns, then a vectorised scan. No task ever holds more than a
+few Arrow batches, however many trades a single symbol has.
 """
 
 from __future__ import annotations

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidelake.functions.columns import instant
 from tidelake.operators.sheets import (
     export_rows,
     file_problem,
@@ -24,7 +25,7 @@ class SheetRejected(ValueError):
 def sheet_load_history(exports: DataFrame) -> DataFrame:
     """Per export: accepted or not, the first failed check, and its record count."""
     return judge_exports(exports).select(
-        "export_id", "sheet_id", F.col("exported_at").cast("timestamp").alias("exported_at"),
+        "export_id", "sheet_id", instant(F.col("exported_at")).alias("exported_at"),
         "accepted", "reason", "n_rows",
     )
 
@@ -162,7 +163,7 @@ def asof_tier_trades(trades: DataFrame, exports: DataFrame, sheet_id: str) -> Da
     if columns is None or "s" not in columns:
         return trades_t.select("s", "t", "p", F.lit(None).cast("bigint").alias("export_id"),
                                F.lit(None).cast("string").alias("tier"))
-    from_ms = F.unix_millis(F.col("exported_at").cast("timestamp"))
+    from_ms = F.unix_millis(instant(F.col("exported_at")))
     order = Window.orderBy("from_ms", "export_id")
     # one row per accepted export of a single sheet: at most one per minute
     intervals = accepted.select("export_id", from_ms.alias("from_ms")).withColumn(

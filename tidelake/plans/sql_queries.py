@@ -59,12 +59,15 @@ FROM trades
 WINDOW w AS (PARTITION BY s ORDER BY t, p, v)
 """
 
+# The k rows are chosen before they are numbered, so the numbering window holds no more than k.
 SQL_TOP_K = """
-WITH trades AS ({clean})
-SELECT CAST(row_number() OVER (ORDER BY p * v DESC, t, s, v DESC) AS INT) AS rank,
-       s, t, p, v, CAST(ROUND(p * v, 8) AS DECIMAL(38,8)) AS notional
-FROM trades WHERE v IS NOT NULL AND t >= {from_ms} AND t < {to_ms}
-ORDER BY p * v DESC, t, s, v DESC LIMIT {k}
+WITH trades AS ({clean}),
+     largest AS (SELECT s, t, p, v, p * v AS exact FROM trades
+                 WHERE v IS NOT NULL AND t >= {from_ms} AND t < {to_ms}
+                 ORDER BY exact DESC, t, s, v DESC LIMIT {k})
+SELECT CAST(row_number() OVER (ORDER BY exact DESC, t, s, v DESC) AS INT) AS rank,
+       s, t, p, v, CAST(ROUND(exact, 8) AS DECIMAL(38,8)) AS notional
+FROM largest
 """
 
 SQL_SET_OPS = """
@@ -75,14 +78,15 @@ UNION ALL SELECT 'added' AS status, * FROM (SELECT * FROM b EXCEPT ALL SELECT *
 UNION ALL SELECT 'removed' AS status, * FROM (SELECT * FROM a EXCEPT ALL SELECT * FROM b)
 """
 
+# Spark keeps 6 decimals of so wide a product, so 100 p * v holds 8 decimals of p * v.
 SQL_SCALARS = """
 SELECT s,
        substring_index(s, ':', 1) AS exchange,
        CASE WHEN instr(s, ':') > 0 THEN substring(s, instr(s, ':') + 1) END AS pair,
-       timestamp_millis(t) AS ts,
-       date_trunc('minute', timestamp_millis(t)) AS minute,
-       COALESCE(
-         CAST(ROUND(try_cast(p AS DECIMAL(24,16)) * try_cast(v AS DECIMAL(28,16)), 8) AS DECIMAL(38,8)),
-         CAST(ROUND(p * v, 8) AS DECIMAL(38,8))) AS notional
+       CASE WHEN t BETWEEN -62135596800000 AND 253402300799999 THEN timestamp_millis(t) END AS ts,
+       CASE WHEN t BETWEEN -62135596800000 AND 253402300799999
+            THEN timestamp_millis(t - pmod(t, 60000)) END AS minute,
+       CAST(try_cast(try_multiply(try_cast(p AS DECIMAL(36,16)) * 100, v) AS DECIMAL(35,6)) * 0.01
+            AS DECIMAL(38,8)) AS notional
 FROM {trades} WHERE s IS NOT NULL AND t IS NOT NULL
 """

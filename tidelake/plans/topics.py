@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.functions.columns import instant
 from tidelake.functions.trades import PARITY_DECIMAL, TRADE_FIELDS
 from tidelake.operators.ordering import with_next
 from tidelake.operators.trades import parse_records, typed_trades
@@ -20,7 +21,7 @@ PARITY_LIMIT = 10_000
 
 def broker_ms(col: str = "timestamp"):
     """Broker time in epoch milliseconds (times are UTC)."""
-    return F.unix_millis(F.col(col).cast("timestamp"))
+    return F.unix_millis(instant(F.col(col)))
 
 
 def topic_to_table(records: DataFrame, decimal_type=None) -> DataFrame:
@@ -67,7 +68,7 @@ def late_trades(records: DataFrame, lag_ms_min: int = LATE_MS) -> DataFrame:
     parsed = parse_records(records, keep=(*RECORD_ID, "timestamp"))
     lag = F.try_subtract(broker_ms(), F.col("t"))  # null where it leaves 64 bits
     late = parsed.where(F.col("t").isNotNull() & (lag > lag_ms_min)).select(
-        *RECORD_ID, "s", "t", F.col("timestamp").cast("timestamp").alias("broker_ts"),
+        *RECORD_ID, "s", "t", instant(F.col("timestamp")).alias("broker_ts"),
         lag.alias("lag_ms"),
     )
     return distinct_records(late)
@@ -78,7 +79,7 @@ def topic_throughput(records: DataFrame) -> DataFrame:
     per_record = distinct_records(
         records.select(
             *RECORD_ID,
-            F.date_trunc("minute", F.col("timestamp").cast("timestamp")).alias("minute"),
+            F.date_trunc("minute", instant(F.col("timestamp"))).alias("minute"),
             F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint").alias("bytes"),
         )
     )

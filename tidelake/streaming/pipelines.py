@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidelake.functions.columns import instant
 from tidelake.functions.trades import DEFAULT_DECIMAL, TRADE_FIELDS
 from tidelake.operators.changes import POSITION_COLUMNS, position_changes, positions_base
 from tidelake.operators.connect import land_topic
@@ -82,7 +83,7 @@ def start_dedupe(spark: SparkSession, source: str, out_path: str, checkpoint: st
     Broker times are written as TIMESTAMP instants (times are UTC).
     """
     records = read_topic(spark, source, streaming=True, file_glob=file_glob).dropDuplicates(RECORD_ID)
-    records = records.withColumn("timestamp", F.col("timestamp").cast("timestamp"))
+    records = records.withColumn("timestamp", instant(F.col("timestamp")))
     query = _writer(records, checkpoint, available_now, "topic_dedupe").format("parquet") \
         .outputMode("append").start(out_path)
     return _finish(query, wait)
