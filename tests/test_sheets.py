@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidelake.plans.sheets import (
     SheetRejected,
@@ -130,6 +131,12 @@ def test_asof_tiers(spark):
         ("B:Y", t0 + 86_400_000 * 2): (3, "3"),
         ("C:Z", t0 + 150_000): (3, None),
     }
+    # an export 0.4 ms after a trade isn't in force yet; times far outside the calendar have a row too
+    late = df.withColumn("exported_at", df.exported_at + F.expr("INTERVAL '0.0004' SECOND"))
+    ends = [t0, t0 + 1, 2**63 - 1, -(2**63)]
+    trades = spark.createDataFrame([("A:X", t, Decimal("1")) for t in ends], "s string, t bigint, p decimal(18,8)")
+    got = {r.t: r.export_id for r in asof_tier_trades(trades, late, "sheet-a").collect()}
+    assert got == dict(zip(ends, [None, 1, 3, None]))
 
 
 def _python_records(text):

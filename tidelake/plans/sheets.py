@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelake.functions.columns import instant
+from tidelake.operators.trades import FIRST_MS, LAST_MS, floor_to
 from tidelake.operators.sheets import (
     export_rows,
     file_problem,
@@ -16,6 +17,7 @@ from tidelake.operators.sheets import (
 
 TIER_COLUMNS = ["s", "tier", "desk", "lot_size", "notes"]
 DAY_MS = 86_400_000
+MINUTE_MS = 60_000
 
 
 class SheetRejected(ValueError):
@@ -149,46 +151,48 @@ def unlisted_symbols(trades: DataFrame, tiers: DataFrame) -> DataFrame:
     return per_symbol.join(tiers.select("s"), "s", "left_anti")
 
 
+def with_export_in_force(trades: DataFrame, accepted: DataFrame) -> DataFrame:
+    """``trades`` with ``export_id``: the newest of the ``accepted`` exports at or before ``t``.
+
+    Each minute that has trades or exports is one row holding its own exports and the newest
+    one before it, so a trade meets its export by an equality join on the minute. The newest
+    earlier export is found within a day, then over one row per day.
+    """
+    at = F.col("at")
+    # an export counts from the first whole millisecond that isn't before it
+    from_ms = F.unix_millis(at) + (F.unix_micros(at) % 1000 != 0).cast("long")
+    exports = accepted.select(instant(F.col("exported_at")).alias("at"), "export_id").withColumn("from_ms", from_ms)
+    loaded = exports.groupBy(floor_to(F.col("from_ms"), MINUTE_MS).alias("minute")).agg(
+        F.sort_array(F.collect_list(F.struct("at", "export_id", "from_ms")), asc=False).alias("inside")
+    )
+    in_years = F.greatest(F.least(F.col("t"), F.lit(LAST_MS)), F.lit(FIRST_MS))
+    keyed = trades.withColumn("minute", floor_to(in_years, MINUTE_MS))
+    minutes = keyed.select("minute").distinct().join(loaded, "minute", "full").select(
+        "minute", floor_to(F.col("minute"), DAY_MS).alias("day"), "inside", F.get("inside", F.lit(0)).alias("newest")
+    )
+
+    def before(window):
+        return F.last("newest", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    days = minutes.groupBy("day").agg(F.max("newest").alias("newest"))
+    days = days.select("day", before(Window.orderBy("day")).alias("day_before"))
+    minutes = minutes.withColumn("before", before(Window.partitionBy("day").orderBy("minute"))).join(days, "day")
+    started = F.filter("inside", lambda export: export["from_ms"] <= F.col("t"))
+    current = F.coalesce(F.get(started, F.lit(0)), F.col("before"), F.col("day_before"))
+    return keyed.join(minutes, "minute").select(*trades.columns, current["export_id"].alias("export_id"))
+
+
 def asof_tier_trades(trades: DataFrame, exports: DataFrame, sheet_id: str) -> DataFrame:
     """Each trade with the tier of the sheet export in force at its trade time.
 
-    The accepted exports become validity intervals [from, next from); each
-    interval is expanded to the UTC days it covers so that trades meet their
-    interval through an equi-join on day plus a range check, never a cross
-    product. The tier is then one equi-join on (export, symbol) against the
-    first record of each symbol in each export.
+    The tier comes from the first record of the trade's symbol in that export.
     """
     accepted, columns = _accepted(exports, sheet_id)
     trades_t = trades.select("s", "t", "p")
     if columns is None or "s" not in columns:
         return trades_t.select("s", "t", "p", F.lit(None).cast("bigint").alias("export_id"),
                                F.lit(None).cast("string").alias("tier"))
-    from_ms = F.unix_millis(instant(F.col("exported_at")))
-    order = Window.orderBy("from_ms", "export_id")
-    # one row per accepted export of a single sheet: at most one per minute
-    intervals = accepted.select("export_id", from_ms.alias("from_ms")).withColumn(
-        "to_ms", F.lead("from_ms").over(order)
-    )
-    # the newest export stays in force up to the last trade
-    hi = trades_t.agg(F.max("t")).first()[0] or 0
-    spans = intervals.select(
-        "export_id", "from_ms", "to_ms",
-        F.explode(
-            F.sequence(
-                F.floor(F.col("from_ms") / DAY_MS).cast("bigint"),
-                F.floor(F.greatest(F.coalesce(F.col("to_ms"), F.lit(hi)), F.col("from_ms")) / DAY_MS)
-                .cast("bigint"),
-            )
-        ).alias("day"),
-    )
-    keyed = trades_t.withColumn("day", F.floor(F.col("t") / DAY_MS).cast("bigint"))
-    matched = keyed.join(
-        spans,
-        (keyed["day"] == spans["day"])
-        & (keyed["t"] >= spans["from_ms"])
-        & (spans["to_ms"].isNull() | (keyed["t"] < spans["to_ms"])),
-        "left",
-    ).select(keyed["s"], keyed["t"], keyed["p"], spans["export_id"])
+    matched = with_export_in_force(trades_t, accepted)
     tier_col = "tier" if "tier" in columns else None
     rows = export_rows(accepted, ["s"] + ([tier_col] if tier_col else []), keep=("export_id",),
                        row_no=True)
