@@ -30,6 +30,7 @@ SAMPLES = ROWS * BANDS
 SKETCH = 512  # bits
 MARGIN = 0.25  # below the threshold, by which an estimate may be off
 STREAM = 500  # documents compared with one copy of their hub
+CELLS = 1024  # parts that the documents of one set are dealt into
 
 INSIDE = np.ones(256, bool)
 INSIDE[[32, *range(9, 14)]] = False
@@ -195,9 +196,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     share its links. A row without an id stays on its own: its component is null and it is kept.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = written(signatures(docs, "text"), "signatures")
+    signed = written(signatures(docs, "text"), "signatures").withColumn("cell", F.pmod(F.xxhash64("id"), F.lit(CELLS)))
     full = signed.where("id is not null and n_shingles > 0")
-    classes = full.groupBy("set_a", "set_b").agg(F.min("id").alias("id"))
+    # copies of one text may be a large share of all rows, so they meet their class cell by cell
+    cells = written(full.groupBy("set_a", "set_b", "cell").agg(F.min("id").alias("id")), "set_cells")
+    classes = cells.groupBy("set_a", "set_b").agg(F.min("id").alias("id"))
     ones = written(full.join(classes, ["set_a", "set_b", "id"]).select("id", "set_a", "n_shingles", "bands", "sketch"), "classes")
     bits = [F.get("sketch", F.lit(k)).alias(x) for k, x in enumerate(BITS)]
     sketches = ones.select("id", F.col("set_a").alias("set"), F.col("n_shingles").alias("n"), *bits)
@@ -225,7 +228,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     second = second.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
     links = links.unionByName(confirmed(alike(second), docs, percent))
 
-    same = signed.select("id", "n_shingles", "set_a", "set_b").join(classes.withColumnRenamed("id", "first"), ["set_a", "set_b"], "left")
+    firsts = cells.drop("id").join(classes.withColumnRenamed("id", "first"), ["set_a", "set_b"])
+    same = signed.select("id", "n_shingles", "set_a", "set_b", "cell").join(firsts, ["set_a", "set_b", "cell"], "left")
     # rows of one id may hold different sets, which links their classes
     ids = same.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     repeated = full.groupBy("id").agg(F.min("set_a").alias("x"), F.max("set_a").alias("y")).where("x < y").select("id")
