@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidelake.workspace import new_location
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 BITMAP = 1 << 24
 
 
