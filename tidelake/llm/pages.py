@@ -1,22 +1,21 @@
-"""Main text of web pages, by the container that the pages of a host agree on.
+"""Main text of web pages: everything in the container that encloses a page's own text.
 
-Every page scores its containers by the running text they hold. The scores are summed
-per host over generalised paths of tags and classes, and the path with most of them
-is where the host keeps its articles. The text is then taken from that container, or from
-the page's own best one where the path is missing.
+Text that a host repeats on nearly all its pages belongs to its template. The article is the
+smallest container around all other running text of a page, with every block inside it.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from html import unescape
+from os.path import commonprefix
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.llm.common import map_texts
+from tidelake.llm.common import map_texts, written
 
 MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -55,7 +54,10 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
         nonlocal links
         text = "".join(pieces)
         if text and not text.isspace():
-            running = len(text) - 2 * links if any(t in TEXTUAL for t, _ in stack[-4:]) else 0
+            tags = [t for t, _ in stack[-4:]]
+            running = len(text) - 2 * links if any(t in TEXTUAL for t in tags) else 0
+            if "h1" in tags:  # a title is often a link to its own page
+                running = max(running, 1)
             found.append((stack[-1][1] if stack else "", text, running))
         pieces.clear()
         links = 0
@@ -104,26 +106,28 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
     return found
 
 
-def scores(found: list[tuple[str, str, int]]) -> dict[str, float]:
-    """Running text by container path; half of it counts for the container around."""
-    out: dict[str, float] = defaultdict(float)
-    for path, _, running in found:
-        if running > 0 and path:
-            out[path] += running
-            if "/" in path[1:]:
-                out[path.rpartition("/")[0]] += running / 2
+def containers(found: list[tuple[str, str, int]]) -> dict[str, tuple[int, int]]:
+    """Size and checksum of the running text directly in each container; "" stands for the whole page."""
+    out: dict[str, tuple[int, int]] = {}
+    for path, text, running in found:
+        if running > 0:
+            for key in {path, ""}:
+                size, check = out.get(key, (0, 0))
+                out[key] = size + running, crc32(text.strip().encode(), check)
     return out
 
 
-def article(found: list[tuple[str, str, int]], path: str | None) -> str:
-    """The blocks inside ``path``, or inside the page's best container if it has none there."""
-    inside = lambda p: [text for own, text, _ in found if own == p or own.startswith(f"{p}/")]
-    plain = lambda text: SPACE.sub(" ", unescape(text)).strip()
-    text = inside(path) if path else []
-    if not text:
-        own = scores(found)
-        text = inside(max(own, key=lambda p: (own[p], p))) if own else [t for _, t, _ in found]
-    return "\n".join(filter(None, map(plain, text)))
+def article(found: list[tuple[str, str, int]], template: list[str] | None) -> str:
+    """All blocks in the smallest container around the running text that is not in ``template``."""
+    running = [path for path, _, size in found if size > 0]
+    steps = commonprefix([p.split("/") for p in running if p not in (template or ())] or [p.split("/") for p in running])
+    for k in range(len(steps), 0, -1):
+        if steps[k - 1].partition(".")[0] in ("article", "main"):
+            steps = steps[:k]
+            break
+    around = "/".join(steps)
+    plain = (SPACE.sub(" ", unescape(text)).strip() for path, text, _ in found if f"{path}/".startswith(f"{around}/") or not around)
+    return "\n".join(filter(None, plain))
 
 
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -132,29 +136,39 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
     The text has the article's blocks in page order, one to a line, with character
     references decoded and white space inside a block turned into single spaces. Menus,
     headers, footers, sidebars, notices, adverts, forms, scripts and comments are left
-    out. Null or empty markup gives an empty text. Pages without a host vote together. The two columns
-    replace input columns of the same names.
+    out. Null or empty markup gives an empty text. Pages without a host count as one host. The two
+    columns replace input columns of the same names.
+
+    A container is part of a host's template if it has the same text on at least three pages and
+    four fifths of all. Where that would be half of the host's text, its pages are copies and
+    nothing counts as template.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.withColumn("_host", host)
 
-    def votes():
+    def sizes():
         def compute(part: pa.RecordBatch) -> dict[str, object]:
             rows = part.column(part.schema.get_field_index(html)).to_pylist()
-            return {"votes": [[{"path": p, "score": s} for p, s in scores(blocks(x or "")).items()] for x in rows]}
+            found = [containers(blocks(x or "")) for x in rows]
+            return {"held": [[{"path": p, "size": n, "check": c} for p, (n, c) in x.items()] for x in found]}
 
         return compute
 
-    cast = map_texts(pages.select("_host", html), html, "votes array<struct<path: string, score: double>>", votes, (html,))
-    cast = cast.select("_host", F.inline("votes")).groupBy("_host", "path").agg(F.sum("score").alias("score"))
-    chosen = cast.groupBy("_host").agg(F.max(F.struct("score", "path")).getField("path").alias("_path"))
+    held = map_texts(pages.select("_host", html), html, "held array<struct<path: string, size: long, check: long>>", sizes, (html,))
+    held = held.select("_host", F.inline("held")).groupBy("_host", "path")
+    held = held.agg(F.count("*").alias("n"), F.sum("size").alias("size"), (F.min("check") == F.max("check")).alias("same"))
+    held = written(held, "page_containers")
+    whole = held.where("path = ''").select("_host", F.col("n").alias("pages"), F.col("size").alias("total"))
+    same = held.where("path != '' and same and n >= 3").join(whole, "_host").where("5 * n >= 4 * pages").groupBy("_host")
+    same = same.agg(F.collect_list("path").alias("_template"), F.sum("size").alias("size"), F.max("total").alias("total"))
+    template = same.where("2 * size < total").select("_host", "_template")
 
     def texts():
         def compute(part: pa.RecordBatch) -> dict[str, object]:
             column = lambda name: part.column(part.schema.get_field_index(name)).to_pylist()
-            text = [article(blocks(x or ""), path) for x, path in zip(column(html), column("_path"))]
+            text = [article(blocks(x or ""), paths) for x, paths in zip(column(html), column("_template"))]
             return {"text": text, "n_chars": list(map(len, text))}
 
         return compute
 
-    return map_texts(pages.join(chosen, "_host", "left"), html, "text string, n_chars long", texts, (html, "_host", "_path"))
+    return map_texts(pages.join(template, "_host", "left"), html, "text string, n_chars long", texts, (html, "_host", "_template"))
