@@ -7,6 +7,8 @@ smallest container around all other running text of a page, with every block ins
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 from os.path import commonprefix
 from zlib import crc32
@@ -26,27 +28,54 @@ MARKUP = re.compile(
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 BLOCKS = frozenset(
-    "address article blockquote body center dd details dialog div dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr html "
-    "li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote body center dd details dialog div dl dt figcaption figure footer form h1 h2 h3 h4 "
+    "h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 TEXTUAL = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li dd dt figcaption td th".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SKIPPED = frozenset("nav header footer aside form button select option menu dialog head".split())
-#: Parts of class, id and role names that mark what is not the article.
-CHROME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|comments?|disqus|repl(?:y|ies)|"
+CONTROLS = frozenset("button select option".split())
+FURNITURE = frozenset("nav header footer aside form menu dialog head".split())
+#: Elements that are no furniture, whatever their names say.
+CONTENT = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
+WORD = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|comments?|disqus|repl(?:y|ies)|"
     r"sidebar|side|menu|nav\w*|breadcrumbs?|header|masthead|footer|share|sharing|social|related|newsletter|subscribe|login|search|"
-    r"complementary|contentinfo)(?:$|[\s_-])",
-    re.I,
+    r"complementary|contentinfo)"
 )
+#: Whole class, id and role names that mark what is not the article; "has-sidebar" or "page-header" don't.
+CHROME = re.compile(rf"(?<!\S)(?:site[_-])?{WORD}(?:[_-](?:{WORD}|area|bar|box|buttons|links|list|signup|slot))*(?!\S)", re.I)
 SPACE = re.compile(r"\s+")
 
 
+@dataclass
+class Furniture:
+    """An element that looks like page furniture, and what it holds."""
+
+    tag: str
+    depth: int  # stack size with the element on it
+    around: Furniture | None
+    running: int = 0
+    titled: bool = False  # holds the main element or a top heading
+
+    def chain(self) -> Iterator[Furniture]:
+        at: Furniture | None = self
+        while at:
+            yield at
+            at = at.around
+
+    def holds_article(self, total: int) -> bool:
+        """Whether the page's text is mostly in here, so that the element is a frame around the article."""
+        if self.titled:
+            return 2 * self.running > total
+        return self.running == total > 0 and self.tag not in ("nav", "footer", "aside")
+
+
 def blocks(html: str) -> list[tuple[str, str, int]]:
     """Text blocks outside page furniture: container path, undecoded text, size of its running text."""
-    found: list[tuple[str, str, int]] = []
+    found: list[tuple[str, str, int, Furniture | None, bool]] = []
     stack: list[tuple[str, str]] = []  # tag, path of containers down to it
-    skip = 0  # stack size above the outermost skipped element
+    inside: Furniture | None = None
+    skip = 0  # stack size with the skipped inline element on it
     pieces: list[str] = []
     links = 0
 
@@ -56,9 +85,13 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
         if text and not text.isspace():
             tags = [t for t, _ in stack[-4:]]
             running = len(text) - 2 * links if any(t in TEXTUAL for t in tags) else 0
-            if "h1" in tags:  # a title is often a link to its own page
+            title = "h1" in tags
+            if title:  # often a link to its own page
                 running = max(running, 1)
-            found.append((stack[-1][1] if stack else "", text, running))
+            found.append((stack[-1][1] if stack else "", text, running, inside, title))
+            for f in inside.chain() if inside else ():
+                f.running += max(running, 0)
+                f.titled |= title
         pieces.clear()
         links = 0
 
@@ -76,8 +109,11 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
         if tag == "br":
             pieces.append(" ")
             continue
-        if tag in BLOCKS and not skip:
-            flush()
+        if tag in BLOCKS:
+            if skip and not m[2] and stack[skip - 1][0] not in CONTROLS:
+                skip = 0  # only inline text is skipped with an inline element
+            if not skip:
+                flush()
         if m[2]:
             for k in range(len(stack) - 1, -1, -1):
                 if stack[k][0] == tag:
@@ -91,19 +127,34 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
                         break
                     if stack[k][0] in BLOCKS:
                         break
+            while inside and inside.depth > len(stack):
+                inside = inside.around
             names = " ".join(next(filter(None, x), "") for x in NAMES.findall(m[4])) if "=" in m[4] else ""
             path = stack[-1][1] if stack else ""
             if tag in BLOCKS and tag not in TEXTUAL:
                 path += f"/{tag}" + "".join(f".{c}" for c in sorted(re.sub(r"\d+", "", names).lower().split()))
             stack.append((tag, path))
-            if not skip and (tag in SKIPPED or names and CHROME.search(names) and tag not in ("html", "body")):
-                skip = len(stack)
+            if tag == "main":
+                for f in inside.chain() if inside else ():
+                    f.titled = True
+            named = names and tag not in CONTENT and CHROME.search(names)
+            if tag not in BLOCKS:
+                if not skip and (named or tag in CONTROLS):
+                    skip = len(stack)
+            elif named or tag in FURNITURE and not (tag == "header" and any(t in ("article", "main") for t, _ in stack)):
+                inside = Furniture("header" if named and "header" in named[0].lower() else tag, len(stack), inside)
+        while inside and inside.depth > len(stack):
+            inside = inside.around
         if skip > len(stack):
             skip = 0
     if not skip:
         pieces.append(html[at:])
     flush()
-    return found
+    total = sum(max(b[2], 0) for b in found)
+    outer = lambda f: [x for x in f.chain() if not x.holds_article(total)] if f else []
+    hidden = [outer(f) for *_, f, _ in found]
+    untitled = not any(b[4] and not h for b, h in zip(found, hidden))  # then the title stands in a header
+    return [b[:3] for b, h in zip(found, hidden) if not h or untitled and b[4] and all(f.tag == "header" for f in h)]
 
 
 def containers(found: list[tuple[str, str, int]]) -> dict[str, tuple[int, int]]:
@@ -136,7 +187,7 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
     The text has the article's blocks in page order, one to a line, with character
     references decoded and white space inside a block turned into single spaces. Menus,
     headers, footers, sidebars, notices, adverts, forms, scripts and comments are left
-    out. Null or empty markup gives an empty text. Pages without a host count as one host. The two
+    out, unless the article itself is inside one. Null or empty markup gives an empty text. Pages without a host count as one host. The two
     columns replace input columns of the same names.
 
     A container is part of a host's template if it has the same text on at least three pages and
