@@ -44,6 +44,7 @@ WORD = (
 )
 #: Whole class, id and role names that mark what is not the article; "has-sidebar" or "page-header" don't.
 CHROME = re.compile(rf"(?<!\S)(?:site[_-])?{WORD}(?:[_-](?:{WORD}|area|bar|box|buttons|links|list|signup|slot))*(?!\S)", re.I)
+KIND = re.compile(r"(header)|comment|disqus|repl(?:y|ies)", re.I)
 SPACE = re.compile(r"\s+")
 
 
@@ -63,11 +64,17 @@ class Furniture:
             yield at
             at = at.around
 
-    def holds_article(self, total: int) -> bool:
-        """Whether the page's text is mostly in here, so that the element is a frame around the article."""
+    def holds_article(self, total: int, titled: bool) -> bool:
+        """Whether the page's text is mostly in here, so that the element is a frame around the article.
+
+        On a ``titled`` page the article is where the title or main element is. Comments can be
+        longer than the article, so they must be all there is.
+        """
         if self.titled:
             return 2 * self.running > total
-        return self.running == total > 0 and self.tag not in ("nav", "footer", "aside")
+        if self.tag in ("nav", "footer", "aside"):
+            return False
+        return self.running == total > 0 or not titled and self.tag != "comments" and 2 * self.running > total
 
 
 def blocks(html: str) -> list[tuple[str, str, int]]:
@@ -75,12 +82,13 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
     found: list[tuple[str, str, int, Furniture | None, bool]] = []
     stack: list[tuple[str, str]] = []  # tag, path of containers down to it
     inside: Furniture | None = None
+    titled = False
     skip = 0  # stack size with the skipped inline element on it
     pieces: list[str] = []
     links = 0
 
     def flush() -> None:
-        nonlocal links
+        nonlocal links, titled
         text = "".join(pieces)
         if text and not text.isspace():
             tags = [t for t, _ in stack[-4:]]
@@ -88,6 +96,7 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
             title = "h1" in tags
             if title:  # often a link to its own page
                 running = max(running, 1)
+                titled = True
             found.append((stack[-1][1] if stack else "", text, running, inside, title))
             for f in inside.chain() if inside else ():
                 f.running += max(running, 0)
@@ -135,6 +144,7 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
                 path += f"/{tag}" + "".join(f".{c}" for c in sorted(re.sub(r"\d+", "", names).lower().split()))
             stack.append((tag, path))
             if tag == "main":
+                titled = True
                 for f in inside.chain() if inside else ():
                     f.titled = True
             named = names and tag not in CONTENT and CHROME.search(names)
@@ -142,7 +152,8 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
                 if not skip and (named or tag in CONTROLS):
                     skip = len(stack)
             elif named or tag in FURNITURE and not (tag == "header" and any(t in ("article", "main") for t, _ in stack)):
-                inside = Furniture("header" if named and "header" in named[0].lower() else tag, len(stack), inside)
+                kind = KIND.search(named[0]) if named else None
+                inside = Furniture("header" if kind and kind[1] else "comments" if kind else tag, len(stack), inside)
         while inside and inside.depth > len(stack):
             inside = inside.around
         if skip > len(stack):
@@ -151,7 +162,7 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
         pieces.append(html[at:])
     flush()
     total = sum(max(b[2], 0) for b in found)
-    outer = lambda f: [x for x in f.chain() if not x.holds_article(total)] if f else []
+    outer = lambda f: [x for x in f.chain() if not x.holds_article(total, titled)] if f else []
     hidden = [outer(f) for *_, f, _ in found]
     untitled = not any(b[4] and not h for b, h in zip(found, hidden))  # then the title stands in a header
     return [b[:3] for b, h in zip(found, hidden) if not h or untitled and b[4] and all(f.tag == "header" for f in h)]
@@ -187,8 +198,9 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
     The text has the article's blocks in page order, one to a line, with character
     references decoded and white space inside a block turned into single spaces. Menus,
     headers, footers, sidebars, notices, adverts, forms, scripts and comments are left
-    out, unless the article itself is inside one. Null or empty markup gives an empty text. Pages without a host count as one host. The two
-    columns replace input columns of the same names.
+    out, unless the article itself is inside one. Null or empty markup gives an empty text.
+    Pages without a host count as one host. The two columns replace input columns of the
+    same names.
 
     A container is part of a host's template if it has the same text on at least three pages and
     four fifths of all. Where that would be half of the host's text, its pages are copies and
