@@ -46,6 +46,7 @@ WORD = (
 CHROME = re.compile(rf"(?<!\S)(?:site[_-])?{WORD}(?:[_-](?:{WORD}|area|bar|box|buttons|links|list|signup|slot))*(?!\S)", re.I)
 KIND = re.compile(r"(header)|comment|disqus|repl(?:y|ies)", re.I)
 SPACE = re.compile(r"\s+")
+SHORT = 25  # characters from which text without a paragraph or the like around it weighs in full
 
 
 @dataclass
@@ -92,7 +93,9 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
         text = "".join(pieces)
         if text and not text.isspace():
             tags = [t for t, _ in stack[-4:]]
-            running = len(text) - 2 * links if any(t in TEXTUAL for t in tags) else 0
+            running = len(SPACE.sub(" ", text).strip()) - 2 * links
+            if 0 < running < SHORT and not any(t in TEXTUAL for t in tags):
+                running = 1
             title = "h1" in tags
             if title:  # often a link to its own page
                 running = max(running, 1)
@@ -108,8 +111,8 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
     for m in MARKUP.finditer(html):
         if m.start() > at and not skip:
             pieces.append(html[at : m.start()])
-            if stack and stack[-1][0] == "a":
-                links += m.start() - at
+            if any(t == "a" for t, _ in stack[-2:]):
+                links += len(pieces[-1].strip())
         at = m.end()
         tag = m[3]
         if not tag:
