@@ -1,15 +1,17 @@
 """Secret scanning: fixed patterns, and strings that a primed compressor can't predict.
 
 Beside passwords, access keys and long hex strings found by pattern, long tokens that
-follow a word such as "bearer" or "private" are compressed with a dictionary made of
+stand near a word such as "bearer" or "private" are compressed with a dictionary made of
 common identifiers and the text around them. A token that adds almost as many
-compressed bytes as random characters would is reported.
+compressed bytes as random characters would is reported. Tokens with no words between
+them, such as the lines of a key, are near such a word together.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
@@ -25,6 +27,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 SENSITIVE = re.compile(r"(?ai:auth|bearer|credential|private|passphrase|pwd|passw|secret|token|api.?key|signature|session)")
+#: What may stand between adjoining tokens: escapes such as "\n", short dotted parts, and anything but words.
+BETWEEN = re.compile(r"(?:\\[a-z]|\.\w+(?=\.)|\W)*")
 KINDS = {"assign": 0, "access": 1, "hex": 2, "novel": 3}
 #: Names that are common in code and configuration, so that tokens made of them compress well.
 IDENTIFIERS = (
@@ -35,7 +39,7 @@ IDENTIFIERS = (
     "https://www.example.com/index.html user_id created_at updated_at access_token refresh_token client_secret"
 )
 AROUND = 256  # characters on either side that prime the compressor
-NEAR = 48  # how far before a token a sensitive word may end
+NEAR = 48  # how far from a token a sensitive word may be
 
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
@@ -59,15 +63,37 @@ def novelty(text: str, start: int, end: int) -> float:
     return (len(press.compress(span)) - len(press.compress(b""))) / len(span)
 
 
+def adjoining(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Long tokens, grouped where no word stands between them."""
+    group: list[tuple[int, int]] = []
+    for m in LONG.finditer(text):
+        if group and not BETWEEN.fullmatch(text, group[-1][1], m.start()):
+            yield group
+            group = []
+        group.append(m.span())
+    if group:
+        yield group
+
+
+def names_secret(text: str, start: int, end: int, least: float) -> bool:
+    """Whether a token is, or has before "=", a name with a sensitive word; random characters can spell one too."""
+    if not SENSITIVE.search(text, start, end):
+        return False
+    name = text[start:end].rstrip("=").rpartition("=")[0]
+    return bool(SENSITIVE.search(name)) or novelty(text, start, end) < least
+
+
 def novel_spans(text: str, known: list[tuple[str, int, int]], least: float) -> list[tuple[str, int, int]]:
-    """Long tokens after a sensitive word that stay incompressible and touch no known span."""
+    """Long tokens near a sensitive word that stay incompressible and touch no known span."""
     found = []
-    for m in LONG.finditer(text):
-        a, b = m.span()
-        if not SENSITIVE.search(text, max(0, a - NEAR), a) or any(s < b and a < e for _, s, e in known):
+    for group in adjoining(text):
+        first, last = group[0][0], group[-1][1]
+        near = SENSITIVE.search(text, max(0, first - NEAR), first) or SENSITIVE.search(text, last, last + NEAR)
+        if not near and not any(names_secret(text, a, b, least) for a, b in group):
             continue
-        if novelty(text, a, b) >= least:
-            found.append(("novel", a, b))
+        for a, b in group:
+            if not any(s < b and a < e for _, s, e in known) and novelty(text, a, b) >= least:
+                found.append(("novel", a, b))
     return found
 
 
