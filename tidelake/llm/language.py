@@ -22,6 +22,7 @@ from tidelake.llm.common import map_texts, text_bytes
 BITS = 12
 SIZE = 1 << BITS
 ROWS = 256  # documents counted at once
+FEWEST = 20  # documents expected in the sample of a language that has more
 LETTER = regex.compile(r"\p{L}")
 FOLD = np.arange(256, dtype=np.uint32)
 FOLD[65:91] += 32
@@ -75,17 +76,18 @@ def clusters(rows: np.ndarray, k: int, steps: int = 12) -> np.ndarray:
 def fit(labelled: DataFrame, doc_id: str, text: str, label: str, sample: int = 1600, k: int = 3) -> Centroids | None:
     """Centroids from about ``sample`` labelled documents, spread evenly over the languages.
 
+    Every language has about ``FEWEST`` documents in it at least, or all if it has fewer.
     The sample is chosen by a hash of the id and is the only thing sent to the driver.
     """
     labelled = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(doc_id, text, label)
     counts = {r[0]: r[1] for r in labelled.groupBy(label).count().collect()}
     if not counts:
         return None
-    share = F.lit(0)
+    share, each = F.lit(-1).cast("long"), max(sample // len(counts), FEWEST)
     for name, n in counts.items():
-        part = min(1.0, sample / len(counts) / n)
-        share = F.when(F.col(label) == name, F.lit(int(part * 1_000_000))).otherwise(share)
-    chosen = labelled.where(F.pmod(F.xxhash64(doc_id, text), F.lit(1_000_000)) < share)
+        most = min(2**63 - 1, 2**63 * each // n)
+        share = F.when(F.col(label) == name, F.lit(most).cast("long")).otherwise(share)
+    chosen = labelled.where(F.shiftrightunsigned(F.xxhash64(doc_id, text), 1) <= share)
 
     def make():
         def compute(part: pa.RecordBatch) -> dict[str, object]:
