@@ -70,3 +70,12 @@ def test_rows_without_or_with_equal_ids(spark):
     rows = sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in near_duplicates(docs).collect())
     assert rows == [(0, 0, True), (2, 2, True), (2, 2, True), (3, 2, False), (4, 2, False)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id_all_stay(spark):
+    one, two = "a text of some words that is held here twice", "other words entirely, and they are found nowhere else"
+    docs = spark.createDataFrame([(1, one), (2, one), (2, two), (2, two), (3, "third text"), (3, None)], "doc_id long, text string")
+    left = drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    texts = sorted(r["text"] or "" for r in left.collect())
+    assert texts == ["", one, two, "third text"]

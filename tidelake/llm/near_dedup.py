@@ -241,16 +241,31 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
 
 
+def with_own_ids(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``docs`` with ``_own``: the id, or a new one above 2^62 for each further text under the same id."""
+    docs = docs.withColumn("_own", F.col(doc_id).cast("long"))
+    held = F.xxhash64(text)
+    mixed = docs.where("_own is not null").groupBy("_own").agg(F.min(held).alias("_first"), F.max(held).alias("_last"))
+    mixed = written(mixed.where("_first < _last").drop("_last"), "mixed_ids")
+    if mixed.isEmpty():
+        return docs
+    new = F.shiftrightunsigned(F.xxhash64("_own", text), 2) + F.lit(2**62)
+    found = docs.join(mixed, "_own", "left").withColumn("_own", F.when(held != F.col("_first"), new).otherwise(F.col("_own")))
+    return written(found.drop("_first"), "own_ids")
+
+
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one of smallest id.
 
-    Rows without an id stay. Of rows that repeat an id, one stays.
+    Rows without an id stay. Rows that repeat an id are documents of their own, so only near
+    duplicates among them go.
     """
-    found = near_duplicates(docs, doc_id, text, percent)
-    groups = found.where(F.col(doc_id).isNotNull()).groupBy(doc_id).agg(F.min("kept").alias("_kept"), F.count("*").alias("_rows"))
-    # only documents that go or repeat an id have to be moved
-    few = written(groups.where("not _kept or _rows > 1").select(F.col(doc_id).alias("_id"), "_kept"), "settled_ids")
-    marked = maybe_among(docs.withColumn("_id", F.col(doc_id).cast("long")), few, "_id")
-    moved = marked.where("_maybe").join(few, "_id", "left").where("_kept is null or _kept")
-    once = moved.where("_kept").dropDuplicates(["_id"]).unionByName(moved.where("_kept is null"))
-    return marked.where("not _maybe").select(docs.columns).unionByName(once.select(docs.columns))
+    columns, docs = docs.columns, with_own_ids(docs, doc_id, text)
+    found = near_duplicates(docs, "_own", text, percent)
+    groups = found.where("_own is not null").groupBy("_own").agg(F.min("kept").alias("_kept"), F.count("*").alias("_rows"))
+    # only documents that go or have exact copies under their id have to be moved
+    few = written(groups.where("not _kept or _rows > 1").select("_own", "_kept"), "settled_ids")
+    marked = maybe_among(docs, few, "_own")
+    moved = marked.where("_maybe").join(few, "_own", "left").where("_kept is null or _kept")
+    once = moved.where("_kept").dropDuplicates(["_own"]).unionByName(moved.where("_kept is null"))
+    return marked.where("not _maybe").select(columns).unionByName(once.select(columns))
