@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.llm import bpe, decontaminate, language, line_dedup, near_dedup, pages, passages, reshard, secret_scan, vectors
+from tidelake.llm import bpe, collocations, decontaminate, language, line_dedup, near_dedup, pages, passages, quality, reshard, secret_scan, vectors
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -93,3 +93,13 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes that each document loses because a string of 400 bytes around them occurs elsewhere."""
     return passages.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"), digests=True)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether it is long, varied and usual enough to keep."""
+    return quality.judge_quality(table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words belong together most."""
+    return collocations.collocations(table(spark, folder, "documents"))
