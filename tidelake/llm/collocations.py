@@ -120,8 +120,9 @@ def buffered(docs: DataFrame, schema: str, count: Callable[[np.ndarray, np.ndarr
                     ids, at = np.unique(read["id"], return_index=True)
                     new = ~np.isin(ids, known, assume_unique=True)
                     known = np.union1d(known, ids[new]) if len(known) < BUFFER else ids
-                    lang = pa.array(read["langs"], pa.string()).take(pa.array(read["lang"][at[new]]))
-                    yield named([ids[new].view(np.int64), np.zeros(new.sum(), np.int64), lang, texts(read, at[new])], COUNTED)
+                    langs = pa.array(read["langs"], pa.string())
+                    yield counted(TEXT, ids[new], 0, langs.take(pa.array(read["lang"][at[new]])), texts(read, at[new]))
+                    yield counted(TOTAL, np.zeros(len(langs), np.uint64), np.bincount(read["lang"], minlength=len(langs)), langs)
                 if n >= BUFFER:
                     yield from flush()
                     n = 0
@@ -134,23 +135,29 @@ def named(columns: list, schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[f.split()[0] for f in schema.split(", ")])
 
 
-COUNTED = "id long, n long, lang string, word string"
+COUNTED = "kind int, id long, n long, lang string, word string"
+WORD, PAIR, TEXT, TOTAL = range(4)  # counts of words and of pairs, words spelt out, words of a language
 SUFFIX = "part long, w1 long, w2 long, w3 long, w4 long, n long"
 WORDS = [f"w{k + 1}" for k in range(LONGEST)]
 
 
+def counted(kind: int, ids: np.ndarray, n: np.ndarray | int, lang: pa.Array | None = None, word: pa.Array | None = None) -> pa.RecordBatch:
+    none = pa.nulls(len(ids), pa.string())
+    n = np.broadcast_to(np.asarray(n, np.int64), len(ids))
+    return named([np.full(len(ids), kind, np.int32), ids.view(np.int64), n, none if lang is None else lang, none if word is None else word], COUNTED)
+
+
 def prefix_counts(docs: DataFrame, least: int) -> DataFrame:
-    """Counts of all words, with language and text, and of the word pairs that are common enough."""
+    """Counts of the words and word pairs that are common enough, the texts of all words, and totals."""
 
     def count(ids: np.ndarray, follows: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for held in (ids, joined(ids, shifted(ids, 1))[follows]):
-            distinct, n = np.unique(held, return_counts=True)
-            none = pa.nulls(len(n), pa.string())
-            yield named([distinct.view(np.int64), n, none, none], COUNTED)
+        for kind, held in ((WORD, ids), (PAIR, joined(ids, shifted(ids, 1))[follows])):
+            yield counted(kind, *np.unique(held, return_counts=True))
 
-    rows = buffered(docs, COUNTED, count, words=True)
-    counts = rows.groupBy("id").agg(F.sum("n").alias("n"), F.max("lang").alias("lang"), F.max("word").alias("word"))
-    return written(counts.where((F.col("n") >= least) | F.col("word").isNotNull()), "prefix_counts")
+    # tasks have counted already, so rows are dealt out before they are added up
+    rows = buffered(docs, COUNTED, count, words=True).repartition("id")
+    counts = rows.groupBy("kind", "id", "lang", "word").agg(F.sum("n").alias("n"))
+    return written(counts.where((F.col("n") >= least) | (F.col("kind") >= TEXT)), "prefix_counts")
 
 
 def bitmap(ids: DataFrame) -> np.ndarray:
@@ -189,10 +196,11 @@ def suffixes(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return buffered(docs, SUFFIX, count)
 
 
-def subtrees(rows: DataFrame) -> DataFrame:
-    """The inner nodes and leaves of every group's subtrees: a phrase (0 after its end) and its count.
+def subtrees(rows: DataFrame, least: int) -> DataFrame:
+    """The nodes of every group's subtrees with a common enough phrase (0 after its end), and their counts.
 
     Rows come in tree order, so a node is a run of rows and only one path of open nodes is held.
+    Only a pair of words may be split over groups: its nodes are given whatever their counts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +224,7 @@ def subtrees(rows: DataFrame) -> DataFrame:
                 yield nodes(key[:, None], np.array([total]))
 
     def nodes(keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        whole = keys[-1] != 0
+        whole = (keys[-1] != 0) & ((sums >= least) | (len(keys) == 3))
         none = np.zeros(whole.sum(), np.int64)
         columns = [keys[k][whole] if k < len(keys) else none for k in range(1, LONGEST + 1)]
         return named([*columns, sums[whole]], ", ".join(f"{w} long" for w in (*WORDS, "n")))
@@ -261,11 +269,12 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     """
     docs = docs.select(F.coalesce(F.col(lang), F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text")).where("text is not null")
     prefixes = prefix_counts(docs, least)
-    words = prefixes.where("word is not null")
-    nodes = subtrees(suffixes(docs, prefixes.where("word is null").select("id", "n")))
+    counted, spelling = prefixes.where(F.col("kind") == WORD).select("id", "n"), prefixes.where(F.col("kind") == TEXT)
+    words = spelling.select("id", "lang", "word").join(counted, "id")
+    nodes = subtrees(suffixes(docs, prefixes.where(F.col("kind") == PAIR).select("id", "n")), least)
     found = nodes.groupBy(*WORDS).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
     phrases = written(found.select(F.filter(F.array(*WORDS), lambda w: w != 0).alias("phrase"), "a"), "phrases")
-    counts = phrases.unionByName(words.where(F.col("n") >= least).select(F.array("id").alias("phrase"), F.col("n").alias("a")))
+    counts = phrases.unionByName(counted.select(F.array("id").alias("phrase"), F.col("n").alias("a")))
     kept = scored(phrases, counts).join(mostly_inside(phrases, inside), "phrase", "left_anti")
 
     # texts are looked up for the best phrases only, with all that tie with the last of them
@@ -274,7 +283,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     best = written(kept.withColumn("rank", F.rank().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top).drop("rank", "id"), "best_phrases")
     spelt = best.select("phrase", F.posexplode("phrase").alias("at", "id")).join(words.select("id", "word"), "id")
     spelt = spelt.groupBy("phrase").agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "word"))), lambda w: w["word"]), " ").alias("text"))
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = prefixes.where(F.col("kind") == TOTAL).groupBy("lang").agg(F.sum("n").alias("n"))
     ranked = best.join(spelt, "phrase").join(totals, "lang").withColumn("phrase", F.col("text"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order, "phrase")).cast("long")
     return ranked.withColumn("rank", rank).where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
