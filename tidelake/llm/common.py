@@ -7,6 +7,7 @@ depend on how long the documents of a batch are.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -66,6 +67,14 @@ def slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) -> Iterato
         start = end
 
 
+def give_back_memory() -> None:
+    """Hand freed memory back to the system: Spark reuses workers, which would carry it into later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def map_texts(
     df: DataFrame,
     text: str,
@@ -91,6 +100,8 @@ def map_texts(
                 columns = [part.column(part.schema.get_field_index(n)).cast(arrow.field(n).type) for n in kept]
                 columns += [pa.array(new[n], arrow.field(n).type) for n in added.names]
                 yield pa.RecordBatch.from_arrays(columns, names=[*kept, *added.names])
+        del compute
+        give_back_memory()
 
     return df.mapInArrow(run, schema)
 

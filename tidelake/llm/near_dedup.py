@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.llm.common import WordHasher, map_texts, maybe_among, slices, text_bytes, written
+from tidelake.llm.common import WordHasher, give_back_memory, map_texts, maybe_among, slices, text_bytes, written
 from tidelake.llm.components import connected_components
 
 WORDS = 5
@@ -180,6 +180,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                         if 100 * both >= percent * (len(hub) + len(held) - both):
                             found.append((a, own))
                 yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+        del shingles, hub
+        give_back_memory()
 
     return rows.select("a", "part", "id", "own", "role", "text").mapInArrow(run, "a long, b long")
 
