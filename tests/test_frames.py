@@ -98,7 +98,9 @@ def test_odd_data_and_trailing_text_are_judged_not_fatal(spark):
 
 
 def test_large_frames_reach_the_table_whole(spark, tmp_path):
-    from tidelake.streaming.pipelines import start_frames_to_topic, start_topic_ingest
+    from tidelake.streaming.pipelines import read_stream, start_frames_to_topic
+    from tidelake.streaming.tables import start_trade_ingest
+    from tidelake.workspace import fresh_name
 
     # a made-up frame with more trades than 16 bits count, and the frame after it
     frame = lambda n: json.dumps({"type": "trade", "data": [{"s": "A:B", "t": i, "p": 1, "v": 1} for i in range(n)]})
@@ -106,5 +108,6 @@ def test_large_frames_reach_the_table_whole(spark, tmp_path):
     frames = spark.createDataFrame(rows, "frame_id long, frame string").selectExpr("frame_id", "timestamp_ntz'2026-03-02 00:00:00' received_at", "0L conn_id", "frame")
     frames.write.parquet(f"{tmp_path}/frames")
     start_frames_to_topic(spark, f"{tmp_path}/frames", f"{tmp_path}/topic", f"{tmp_path}/bad", f"{tmp_path}/c1")
-    start_topic_ingest(spark, f"{tmp_path}/topic", f"{tmp_path}/table", f"{tmp_path}/c2")
-    assert spark.read.parquet(f"{tmp_path}/table").count() == 70_010
+    table = f"lake.{fresh_name('trades')}"
+    start_trade_ingest(read_stream(spark, f"{tmp_path}/topic"), table, f"{tmp_path}/c2", location=f"{tmp_path}/table")
+    assert spark.table(table).count() == 70_010

@@ -85,6 +85,10 @@ def test_load_sheet_validates_before_writing(spark):
     assert load_sheet(spark, df, 3, name).count() == 1
 
 
+def refresh_accepted(df):
+    return sheet_load_history(df).where("accepted and sheet_id = 'sheet-a'").count()
+
+
 @pytest.mark.parametrize("append", [False, True])
 def test_streamed_refresh_equals_batch(spark, append, tmp_path):
     from tidelake.streaming import pipelines as run
@@ -96,8 +100,8 @@ def test_streamed_refresh_equals_batch(spark, append, tmp_path):
         df.where(part).coalesce(1).write.mode("append").parquet(landing)
         run.start_sheet_refresh(spark, landing, "sheet-a", f"{tmp_path}/t", f"{tmp_path}/c",
                                 append=append, max_files_per_trigger=1)
-    got = run.read_landed_table(spark, f"{tmp_path}/t") if append else \
-        run.read_current_version(spark, f"{tmp_path}/t")
+    got = run.read_refreshed_sheet(spark, f"{tmp_path}/t", append)
+    assert len(list(tmp_path.glob("t/load=*"))) == refresh_accepted(df)
     expected = refresh_sheet_append(df, "sheet-a") if append else refresh_sheet(df, "sheet-a")
     assert sorted(map(tuple, got.select(*expected.columns).collect()), key=str) == \
         sorted(map(tuple, expected.collect()), key=str)

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelake.plans.connect import FILL_COLUMNS
+from tidelake.plans.connect import FILLS, with_columns_of
 from tidelake.plans.sheets import refresh_sheet, tiers_sheet
 from tidelake.streaming import pipelines as run
-from tidelake.workspace import new_location
+from tidelake.streaming.tables import start_trade_ingest, trade_table
+from tidelake.workspace import fresh_name, new_location
 
 
 def _landed(folder: str, name: str) -> dict:
@@ -19,10 +20,16 @@ def _landed(folder: str, name: str) -> dict:
 
 
 def topic_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the trade topic into a typed, append-only trade table."""
-    home = new_location(spark, "topic_to_table")
-    run.start_topic_ingest(spark, folder, f"{home}/table", f"{home}/checkpoint", **_landed(folder, "topic_records"))
-    return spark.read.parquet(f"{home}/table")
+    """Stream the trade topic into a typed, append-only trade table of the catalog."""
+    return trade_table(spark, ingested(spark, folder))
+
+
+def ingested(spark: SparkSession, folder: str) -> str:
+    """The name of a new trade table that holds every record of the trade topic."""
+    home, table = new_location(spark, "trades"), f"lake.{fresh_name('trades')}"
+    records = run.read_stream(spark, folder, "topic_records.parquet")
+    start_trade_ingest(records, table, f"{home}/checkpoint", location=f"{home}/table")
+    return table
 
 
 def dedupe_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,8 +61,9 @@ def feed_to_table(spark: SparkSession, folder: str) -> DataFrame:
     home = new_location(spark, "feed_to_table")
     run.start_frames_to_topic(spark, folder, f"{home}/topic", f"{home}/quarantine",
                               f"{home}/checkpoint-publish", **_landed(folder, "feed_frames"))
-    run.start_topic_ingest(spark, f"{home}/topic", f"{home}/table", f"{home}/checkpoint-ingest")
-    return spark.read.parquet(f"{home}/table")
+    table = f"lake.{fresh_name('trades')}"
+    start_trade_ingest(run.read_stream(spark, f"{home}/topic"), table, f"{home}/checkpoint-ingest", location=f"{home}/table")
+    return trade_table(spark, table)
 
 
 def sink_topics(spark: SparkSession, folder: str,
@@ -67,7 +75,7 @@ def sink_topics(spark: SparkSession, folder: str,
         run.start_sink_topic(spark, folder, topic, f"{home}/{name}", f"{home}/checkpoint-{name}",
                              **_landed(folder, "connect_records"))
     fills = run.read_landed_table(spark, f"{home}/fills")
-    return fills.select(*[c for c in FILL_COLUMNS if c in fills.columns])
+    return with_columns_of(fills, FILLS) if fills is not None else spark.createDataFrame([], FILLS)
 
 
 def stream_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,8 +94,7 @@ def _sheet_refresh(spark: SparkSession, folder: str, sheet_id: str | None, appen
     home = new_location(spark, "refresh_sheet")
     run.start_sheet_refresh(spark, folder, sheet, f"{home}/table", f"{home}/checkpoint", append=append,
                             **_landed(folder, "sheet_exports"))
-    table = run.read_landed_table(spark, f"{home}/table") if append else \
-        run.read_current_version(spark, f"{home}/table")
+    table = run.read_refreshed_sheet(spark, f"{home}/table", append)
     return table if table is not None else refresh_sheet(exports, sheet)
 
 

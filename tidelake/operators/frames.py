@@ -49,8 +49,8 @@ def _trade_ok(e: Column) -> Column:
     )
 
 
-def parse_frames(frames: DataFrame) -> DataFrame:
-    """Frames with their verdict: frame_id, received_at, frame, type, reason, trades.
+def parse_frames(frames: DataFrame, *keep: str) -> DataFrame:
+    """Frames with their verdict: frame_id, received_at, frame, type, reason, trades, then ``keep``.
 
     ``trades`` is the data array of a valid ``trade`` frame (else null). Copies
     of a landed frame (equal frame_id) are not removed here: callers remove them
@@ -59,7 +59,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     # the text's own digest follows it, so text that closes the array early is no valid JSON
     seal = F.md5(F.col("frame"))
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("frame"), F.lit(',"'), seal, F.lit('"]')))
-    base = with_parsed(frames, wrapped, "w", "frame_id", "received_at", "frame")
+    base = with_parsed(frames, wrapped, "w", "frame_id", "received_at", "frame", *keep)
     root = F.variant_get(F.col("w"), "$[0]", "variant")
     one_object = (
         F.col("w").isNotNull()
@@ -76,7 +76,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     stage = base.select(
         "frame_id", "received_at", "frame", one_object.alias("one_object"),
         has_type.alias("has_type"), ftype.alias("ftype"), data_is_array.alias("data_is_array"),
-        elements.alias("elements"),
+        elements.alias("elements"), *keep,
     )
     is_trade = F.col("ftype") == "trade"
     reason = (
@@ -90,6 +90,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
         F.when(F.col("one_object") & F.col("has_type"), F.col("ftype")).alias("type"),
         reason.alias("reason"),
         F.when(reason.isNull() & is_trade, F.col("elements")).alias("trades"),
+        *keep,
     )
 
 

@@ -159,7 +159,7 @@ def summary(pdf: pd.DataFrame) -> Run:
     x = seg["p_u"].to_numpy(dtype="int64") / SCALE
     n = len(seg)
     weights = (1 - EWMA_ALPHA) ** np.arange(n - 1, -1, -1)
-    starts = np.flatnonzero(np.diff(t) >= SESSION_GAP_MS) + 1
+    starts = np.flatnonzero(np.diff(t.view("uint64")) >= SESSION_GAP_MS) + 1
     tail = seg.iloc[-TAIL:]
     return Run(
         first_s=pdf["s"].iat[0],
@@ -312,7 +312,7 @@ def _scan(pdf: pd.DataFrame, carry: Run | None, kind: str) -> pd.DataFrame:
 
     # sessions: a gap of SESSION_GAP_MS or more starts a new session.
     prev_t = np.roll(t, 1)
-    new_session = ~has_prev | ((t - prev_t) >= SESSION_GAP_MS)
+    new_session = ~has_prev | ((t.view("uint64") - prev_t.view("uint64")) >= SESSION_GAP_MS)
     if n_ctx:
         new_session[0] = False
     session_start = np.maximum.accumulate(np.where(new_session, idx, -1))

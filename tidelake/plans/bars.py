@@ -84,7 +84,7 @@ def sliding_volume(trades: DataFrame, size_ms: int = 300_000, slide_ms: int = MI
     """
     n = size_ms // slide_ms
     last_start = floor_to(F.col("t"), slide_ms)
-    starts = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda k: last_start - k * slide_ms)
+    starts = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda k: F.try_subtract(last_start, k * slide_ms))
     return (
         trades.select("s", "v", F.explode(starts).alias("w"))
         .groupBy("s", "w")
@@ -92,7 +92,7 @@ def sliding_volume(trades: DataFrame, size_ms: int = 300_000, slide_ms: int = MI
         .select(
             "s",
             epoch_ms_to_timestamp(F.col("w")).alias("window_start"),
-            epoch_ms_to_timestamp(F.col("w") + size_ms).alias("window_end"),
+            epoch_ms_to_timestamp(F.try_add("w", F.lit(size_ms))).alias("window_end"),
             "n_trades",
             F.col("volume").cast("double").alias("volume"),
         )

@@ -33,6 +33,33 @@ def scan_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
     return reader.load(path).select(*[f.name for f in schema.fields])
 
 
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def ensure_namespace(spark: SparkSession, table: str) -> None:
+    """Create the namespace of ``table``, a name of two parts or more, if it is missing."""
+    namespace = table.rpartition(".")[0]
+    if namespace:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+
+
+def ensure_table(spark: SparkSession, name: str, schema: T.StructType, provider: str = "parquet", location: str | None = None) -> None:
+    """Create the table ``name`` with typed columns, and its namespace, unless they exist.
+
+    Only an existing table is passed over: any other error of the catalog is raised, and so is
+    an existing table whose columns differ.
+    """
+    ensure_namespace(spark, name)
+    columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
+    place = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {provider}{place}")
+    held = [(f.name, f.dataType) for f in spark.table(name).schema]
+    if held != [(f.name, f.dataType) for f in schema]:
+        raise ValueError(f"{name} exists with other columns: {held}")
+
+
 def attach_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> DataFrame:
     """Register the table stored at ``location`` under the catalog name ``name``.
 
@@ -40,14 +67,18 @@ def attach_table(spark: SparkSession, name: str, location: str, fmt: str = "parq
     created when missing. Nothing is copied: the catalog points at the files,
     so rows appended later are seen by the next scan.
     """
-    parts = name.split(".")
-    if len(parts) > 1:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(parts[:-1])}")
+    ensure_namespace(spark, name)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{location}'")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
+def location_of(spark: SparkSession, name: str) -> str:
+    """Where the catalog table ``name`` is stored."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
+    return rows.first()["data_type"]
+
+
 def by_location(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
     """The table stored at ``location``, attached by path with no column list."""
     return spark.sql(f"SELECT * FROM {fmt}.`{location}`")

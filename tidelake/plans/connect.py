@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidelake.functions.columns import instant
 from tidelake.operators.changes import POSITION_COLUMNS
@@ -11,22 +12,30 @@ from tidelake.operators.connect import land_topic, read_envelopes, wrap_rows
 from tidelake.operators.trades import floor_to
 from tidelake.plans.bars import DAY_MS, MINUTE_MS
 
-FILL_COLUMNS = ["fill_id", "order_ref", "account_id", "symbol", "side", "qty", "price", "fee",
-                "filled_at", "venue"]
+#: Columns of the landed topics, which hold even where no record declares them.
+FILLS = (
+    T.StructType().add("fill_id", "long").add("order_ref", "string").add("account_id", "long").add("symbol", "string").add("side", "string")
+    .add("qty", "double").add("price", "double").add("fee", "double").add("filled_at", "long").add("venue", "string")
+)
+BALANCES = T.StructType().add("account_id", "long").add("ccy", "string").add("balance", "double").add("as_of", "long")
 ROUTES = {"ops.fills": "fills", "ops.balances": "balances"}
 
 
 def fills_table(records: DataFrame) -> DataFrame:
     """The fills table: every readable ops.fills record once, venue null before it existed."""
-    landed = land_topic(records, "ops.fills")
-    return landed.select(
-        *[F.col(c) if c in landed.columns else F.lit(None).cast("string").alias(c) for c in FILL_COLUMNS]
-    )
+    return with_columns_of(land_topic(records, "ops.fills"), FILLS)
+
+
+def with_columns_of(landed: DataFrame, schema: T.StructType, *keep: str) -> DataFrame:
+    """``landed`` with the columns of ``schema``, null where it lacks them, after those in ``keep``."""
+    return landed.select(*keep, *(
+        (F.col(f.name) if f.name in landed.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema
+    ))
 
 
 def current_balances(records: DataFrame) -> DataFrame:
     """Latest balance per (account, currency): greatest as_of, then (partition, offset)."""
-    landed = land_topic(records, "ops.balances")
+    landed = with_columns_of(land_topic(records, "ops.balances"), BALANCES, "partition", "offset")
     order = F.struct("as_of", "partition", "offset")
     latest = landed.where(F.col("account_id").isNotNull() & F.col("ccy").isNotNull()).groupBy(
         "account_id", "ccy"

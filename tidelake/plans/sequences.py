@@ -91,7 +91,7 @@ def trading_sessions(trades: DataFrame) -> DataFrame:
         .select(
             "s",
             epoch_ms_to_timestamp(F.col("session_start")).alias("session_start"),
-            epoch_ms_to_timestamp(F.col("last_t") + 300_000).alias("session_end"),
+            epoch_ms_to_timestamp(F.try_add("last_t", F.lit(300_000))).alias("session_end"),
             "n_trades",
             F.col("volume").cast("double").alias("volume"),
         )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelake.functions.columns import instant
+from tidelake.plans.catalog import quoted
 from tidelake.operators.trades import FIRST_MS, LAST_MS, floor_to
 from tidelake.operators.sheets import (
     export_rows,
@@ -83,11 +84,6 @@ def _accepted(exports: DataFrame, sheet_id: str) -> tuple[DataFrame, list[str] |
     return judged.where(F.col("accepted")), header_of(judged, sheet_id)
 
 
-def quoted(name: str) -> str:
-    """A column name as an SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _empty(spark: SparkSession, columns: list[str]) -> DataFrame:
     return spark.createDataFrame([], ", ".join(f"{quoted(c)} string" for c in columns) or "s string")
 

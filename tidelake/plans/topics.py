@@ -101,7 +101,7 @@ def ingest_quality(records: DataFrame) -> DataFrame:
         (F.col("p").isNull() & ~null_value & ~unreadable).alias("no_price"),
         (F.col("p") == 0).alias("zero_price"),
         (F.abs(F.col("p")) >= PARITY_LIMIT).alias("overflow"),
-        (F.col("t").isNotNull() & (broker_ms() - F.col("t") > LATE_MS)).alias("late"),
+        (F.col("t").isNotNull() & F.coalesce(F.try_subtract(broker_ms(), F.col("t")) > LATE_MS, F.lit(True))).alias("late"),
     )
     per_record = distinct_records(flags)
 

@@ -8,7 +8,7 @@ delivery may land the same record more than once, always as identical rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,17 +59,45 @@ def read_topic(
     return df
 
 
+def reading_options(servers: str, topics: Sequence[str], starting: str = "earliest", most: int | None = None) -> dict[str, str]:
+    """Options of a broker stream over ``topics``, with at most ``most`` records a batch.
+
+    ``starting`` counts for the first run only; later ones go on from their checkpoint.
+    """
+    options = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": starting}
+    return options | ({"maxOffsetsPerTrigger": str(most)} if most else {})
+
+
+def writing_options(servers: str) -> dict[str, str]:
+    """Options for publishing to a broker: every copy of the log confirms a record."""
+    return {"kafka.bootstrap.servers": servers, "kafka.acks": "all", "kafka.enable.idempotence": "true"}
+
+
 def read_broker_topic(
-    spark: SparkSession, servers: str, topics: Sequence[str], starting: str = "earliest"
+    spark: SparkSession, servers: str, topics: Sequence[str], starting: str = "earliest", most: int | None = None
 ) -> DataFrame:
     """The live topic stream from a Kafka broker (needs the Kafka connector)."""
-    return (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", ",".join(topics))
-        .option("startingOffsets", starting)
-        .load()
-    )
+    return spark.readStream.format("kafka").options(**reading_options(servers, topics, starting, most)).load()
+
+
+#: Takes the records of one micro-batch and its id.
+Sink = Callable[[DataFrame, int], None]
+
+
+def folder_sink(path: str) -> Sink:
+    """Land records in a folder per micro-batch; a batch that is run again replaces its own."""
+    return lambda records, batch_id: records.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def broker_sink(servers: str) -> Sink:
+    """Publish records to the broker topics they name.
+
+    The broker sets partition and offset. A batch that is run again publishes its records again.
+    """
+    def publish(records: DataFrame, batch_id: int) -> None:
+        records.select("key", "value", "topic").write.format("kafka").options(**writing_options(servers)).save()
+
+    return publish
 
 
 def _landed_schema(spark: SparkSession, path: str, fmt: str,

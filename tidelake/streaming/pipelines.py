@@ -22,6 +22,8 @@ Sources are folders of landed files; ``file_glob`` keeps the matching ones.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,10 +34,11 @@ from tidelake.operators.changes import POSITION_COLUMNS, position_changes, posit
 from tidelake.operators.connect import land_topic
 from tidelake.operators.frames import frame_trades, parse_frames
 from tidelake.operators.sheets import export_rows, judge_exports
-from tidelake.operators.trades import clean_trades, parse_records, time_price_key
+from tidelake.operators.trades import clean_trades, epoch_ms_to_timestamp, parse_records, time_price_key
 from tidelake.plans import bars
 from tidelake.plans.changes import routed_records
-from tidelake.sources.topics import RECORD_ID, read_topic
+from tidelake.plans.frames import before_stop, first_failures
+from tidelake.sources.topics import RECORD_ID, Sink, folder_sink, read_topic
 
 
 def read_stream(spark: SparkSession, path: str, file_glob: str | None = None,
@@ -65,17 +68,6 @@ def typed_trade_stream(records: DataFrame, decimal_type=DEFAULT_DECIMAL) -> Data
     return parse_records(distinct, decimal_type).select(*TRADE_FIELDS)
 
 
-def start_topic_ingest(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                       decimal_type=DEFAULT_DECIMAL, topics=None, available_now: bool = True,
-                       wait: bool = True, file_glob: str | None = None) -> StreamingQuery:
-    """Append every distinct record of the landed topic to a typed trade table."""
-    records = read_topic(spark, source, topics=topics, streaming=True, file_glob=file_glob)
-    rows = typed_trade_stream(records, decimal_type)
-    query = _writer(rows, checkpoint, available_now, "topic_ingest").format("parquet") \
-        .outputMode("append").start(table_path)
-    return _finish(query, wait)
-
-
 def start_dedupe(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                  available_now: bool = True, wait: bool = True, file_glob: str | None = None) -> StreamingQuery:
     """Pass each record of the landed topic through once, all columns unchanged.
@@ -130,13 +122,15 @@ def start_watermarked_bars(spark: SparkSession, source: str, out_path: str, chec
     than it are dropped, and so is the de-duplication state of their records.
     """
     records = read_topic(spark, source, streaming=True, file_glob=file_glob)
-    parsed = parse_records(records, keep=RECORD_ID)
+    parsed = parse_records(records, keep=(*RECORD_ID, "timestamp"))
     trades = parsed.select(
         *RECORD_ID, "s", "t",
         F.col("p").try_cast("decimal(18,8)").alias("p"),
         F.col("v").try_cast("decimal(18,8)").alias("v"),
-        F.timestamp_millis("t").alias("ts"),
-    ).where(F.col("s").isNotNull() & F.col("t").isNotNull() & (F.col("p") > 0))
+        epoch_ms_to_timestamp(F.col("t")).alias("ts"), instant(F.col("timestamp")).alias("sent_at"),
+    ).where(F.col("s").isNotNull() & F.col("ts").isNotNull() & (F.col("p") > 0))
+    # a trade time far ahead of the broker's would close the minutes of all later trades
+    trades = trades.where(F.col("ts") <= F.col("sent_at") + F.expr("INTERVAL 1 DAY")).drop("sent_at")
     deduped = trades.withWatermark("ts", delay).dropDuplicates([*RECORD_ID, "ts"])
     order = time_price_key(F.col("t"), F.col("p"))
     result = deduped.groupBy("s", F.window("ts", "1 minute").alias("w")).agg(
@@ -159,10 +153,20 @@ def start_watermarked_bars(spark: SparkSession, source: str, out_path: str, chec
 # -- the feed ---------------------------------------------------------------
 
 
-def start_frames_to_topic(spark: SparkSession, frames_path: str, topic_path: str, quarantine_path: str,
+class FeedStopped(RuntimeError):
+    """A feed that stops at errors met a frame it can't publish."""
+
+
+def start_frames_to_topic(spark: SparkSession, frames: str | DataFrame, out: str | Sink, quarantine_path: str,
                           checkpoint: str, topic: str = "mkt.trades.v1", available_now: bool = True,
-                          wait: bool = True, file_glob: str | None = None) -> StreamingQuery:
-    """Publish each valid frame's trades to the landed topic; quarantine the rest.
+                          wait: bool = True, file_glob: str | None = None, symbols: Sequence[str] | None = None,
+                          on_error: str = "quarantine") -> StreamingQuery:
+    """Publish each valid frame's trades to the topic; quarantine the rest.
+
+    ``frames`` is a folder of landed frames or any stream of them, ``out`` a folder or a sink such as
+    ``broker_sink``. ``symbols`` keeps the trades of some symbols only. With ``on_error="fail"`` every session
+    (``conn_id``) ends at its first bad frame: the trades before it are published, none of that
+    frame or of later ones, and the run fails with ``FeedStopped``.
 
     Each micro-batch writes its records and its rejected frames to folders
     named by the batch id, so a replayed batch overwrites its own output and a
@@ -171,12 +175,20 @@ def start_frames_to_topic(spark: SparkSession, frames_path: str, topic_path: str
     the offset holds the low 48 bits of frame_id and the low 16 of pos, the
     partition the rest, so they are unique and the same on every replay.
     """
-    frames = read_stream(spark, frames_path, file_glob).dropDuplicates(["frame_id"])
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error is 'quarantine' or 'fail', not {on_error!r}")
+    stream = read_stream(spark, frames, file_glob) if isinstance(frames, str) else frames
+    sink = folder_sink(out) if isinstance(out, str) else out
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_frames(batch).persist()
-        trades = frame_trades(parsed)
-        out = trades.select(
+        parsed = parse_frames(batch, *(["conn_id"] if on_error == "fail" else [])).persist()
+        sent = parsed
+        if on_error == "fail":
+            sent = parsed.join(first_failures(parsed), "conn_id", "left").where(before_stop())
+        trades = frame_trades(sent)
+        if symbols:
+            trades = trades.where(F.col("s").isin(list(symbols)))
+        records = trades.select(
             F.encode(F.col("s"), "UTF-8").alias("key"),
             F.encode(
                 F.to_json(F.struct("c", "p", "s", "t", "v")), "UTF-8"
@@ -186,13 +198,16 @@ def start_frames_to_topic(spark: SparkSession, frames_path: str, topic_path: str
             F.shiftleft("frame_id", 16).bitwiseOR(F.col("pos").bitwiseAND(F.lit((1 << 16) - 1))).alias("offset"),
             F.col("received_at").alias("timestamp"),
         )
-        out.write.mode("overwrite").parquet(f"{topic_path}/batch={batch_id}")
+        sink(records, batch_id)
         parsed.where(F.col("reason").isNotNull()).select(
             "frame_id", "received_at", "reason", "frame"
         ).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        stopped = first_failures(parsed).orderBy("stop").first() if on_error == "fail" else None
         parsed.unpersist()
+        if stopped:
+            raise FeedStopped(f"session {stopped['conn_id']} sent a bad frame: {stopped['stop'].asDict()}")
 
-    query = _writer(frames, checkpoint, available_now, "frames_to_topic").foreachBatch(publish).start()
+    query = _writer(stream.dropDuplicates(["frame_id"]), checkpoint, available_now, "frames_to_topic").foreachBatch(publish).start()
     return _finish(query, wait)
 
 
@@ -222,28 +237,29 @@ def start_sink_topic(spark: SparkSession, source: str, topic: str, table_path: s
     return _finish(query, wait)
 
 
-def read_landed_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """A table written batch by batch, columns merged across batches."""
+def read_landed_table(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """A table written batch by batch, columns merged across batches; None before the first batch."""
+    if not _folders(spark, table_path):
+        return None
     return spark.read.option("mergeSchema", "true").parquet(table_path).drop("batch")
 
 
 # -- change log to current table ---------------------------------------------
 
 
-def _committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Batch ids of the complete versions under ``table_path`` (those with _SUCCESS)."""
+def _folders(spark: SparkSession, table_path: str) -> list[str]:
+    """Names of the complete folders under ``table_path`` (those with _SUCCESS)."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    held = fs.listStatus(root) if fs.exists(root) else []
+    paths = [status.getPath() for status in held]
+    return [p.getName() for p in paths if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+
+
+def _committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Batch ids of the complete versions under ``table_path``."""
+    return sorted(int(name[2:]) for name in _folders(spark, table_path) if name.startswith("v="))
 
 
 def read_current_version(spark: SparkSession, table_path: str) -> DataFrame | None:
@@ -295,50 +311,45 @@ def start_apply_changes(spark: SparkSession, base: DataFrame, source: str, table
 # -- sheet refreshes ---------------------------------------------------------
 
 
+def _loads(spark: SparkSession, table_path: str) -> list[tuple[int, int]]:
+    """Batch and number of every complete load of a refreshed sheet, in order."""
+    return sorted(tuple(map(int, name[5:].split("."))) for name in _folders(spark, table_path) if name.startswith("load="))
+
+
+def read_refreshed_sheet(spark: SparkSession, table_path: str, append: bool = False) -> DataFrame | None:
+    """The table that a sheet's loads have left: the newest one, or all with ``append``. None before the first."""
+    loads = _loads(spark, table_path)
+    return spark.read.parquet(*(f"{table_path}/load={a}.{b}" for a, b in (loads if append else loads[-1:]))) if loads else None
+
+
 def start_sheet_refresh(spark: SparkSession, source: str, sheet_id: str, table_path: str,
                         checkpoint: str, append: bool = False, available_now: bool = True,
                         wait: bool = True, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, every: str = "1 minute") -> StreamingQuery:
     """Refresh one sheet's table from its landed exports, each file loaded once.
 
-    Exports are loaded in (exported_at, export_id) order; the first accepted
-    export fixes the table's columns for good and a rejected export changes
-    nothing. In overwrite mode each micro-batch that accepts an export writes
-    its newest accepted export as version ``v=<batch id>``; in append mode it
-    writes the rows of all its accepted exports to ``batch=<batch id>``, and
-    the table is every batch together (``read_landed_table``). Either way a
-    replayed batch rewrites only its own folder.
+    Every accepted export is a load of its own, in (exported_at, export_id) order, written to a folder
+    named by its batch and place. A batch that is run again after a failure writes the same folders,
+    so no export is loaded twice. The first accepted export fixes the table's columns for good, and
+    a rejected export changes nothing. ``read_refreshed_sheet`` gives the table.
+    Without ``available_now`` new exports are looked for at the interval ``every``.
     """
-    exports = read_stream(spark, source, file_glob, max_files_per_trigger).where(
-        F.col("sheet_id") == sheet_id
-    )
-
-    def current_columns() -> list[str] | None:
-        if append:
-            try:
-                return read_landed_table(spark, table_path).columns
-            except Exception:
-                return None
-        latest = read_current_version(spark, table_path)
-        return latest.columns if latest is not None else None
+    exports = read_stream(spark, source, file_glob, max_files_per_trigger).where(F.col("sheet_id") == sheet_id)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_exports(batch, current_columns()).where(F.col("accepted")).persist()
-        row = judged.select("table_columns").limit(1).first()
-        if row is not None:
-            columns = list(row["table_columns"])
-            if append:
-                export_rows(judged, columns).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
-            else:
-                newest = judged.agg(
-                    F.max_by("export_id", F.struct("exported_at", "export_id")).alias("export_id")
-                )
-                export_rows(judged.join(newest, "export_id", "left_semi"), columns) \
-                    .write.mode("overwrite").parquet(f"{table_path}/v={batch_id}")
+        before = [load for load in _loads(spark, table_path) if load[0] < batch_id]
+        fixed = spark.read.parquet(f"{table_path}/load={before[0][0]}.{before[0][1]}").columns if before else None
+        judged = judge_exports(batch, fixed).where(F.col("accepted")).persist()
+        order = judged.select("export_id", "table_columns").orderBy("exported_at", "export_id").collect()
+        for k, export in enumerate(order):
+            rows = export_rows(judged.where(F.col("export_id") == export["export_id"]), export["table_columns"])
+            rows.write.mode("overwrite").parquet(f"{table_path}/load={batch_id}.{k}")
         judged.unpersist()
 
-    query = _writer(exports, checkpoint, available_now, "sheet_refresh").foreachBatch(refresh).start()
-    return _finish(query, wait)
+    writer = _writer(exports, checkpoint, available_now, "sheet_refresh")
+    if not available_now:
+        writer = writer.trigger(processingTime=every)
+    return _finish(writer.foreachBatch(refresh).start(), wait)
 
 
 # -- change capture routing ----------------------------------------------------
