@@ -22,3 +22,7 @@ def frame_kind_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def frame_latency(spark: SparkSession, folder: str) -> DataFrame:
     return plan.frame_latency(table(spark, folder, "feed_frames"))
+
+
+def feed_stops(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.feed_stops(table(spark, folder, "feed_frames"))

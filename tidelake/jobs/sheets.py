@@ -65,3 +65,7 @@ def unlisted_symbols(spark: SparkSession, folder: str, sheet_id: str | None = No
 def asof_tier_trades(spark: SparkSession, folder: str, sheet_id: str | None = None) -> DataFrame:
     exports = _exports(spark, folder)
     return plan.asof_tier_trades(trades(spark, folder), exports, _sheet(exports, sheet_id))
+
+
+def tier_history(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.tier_history(_exports(spark, folder))

@@ -110,3 +110,7 @@ def return_correlation_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def symbol_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return correlation.symbol_clusters(daily_bars(spark, folder))
+
+
+def restated_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return bars.restated_bars(clean_trades(table(spark, folder, "topic_records"), "timestamp"))

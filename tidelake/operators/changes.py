@@ -136,7 +136,7 @@ def landed_changes(events: DataFrame, row_wire: T.StructType) -> DataFrame:
     """Readable change records as often as they were delivered.
 
     Tombstones and values that are not a change envelope drop out. Columns:
-    topic, partition, offset, timestamp, key, op, lsn, tx_id, ts_ms, schema_name,
+    topic, partition, offset, timestamp, key, op, lsn, tx_id, ts_ms, source_ms, schema_name,
     table_name, before, after (rows typed).
     """
     env = envelope(F.col("value"), row_wire)
@@ -151,6 +151,7 @@ def landed_changes(events: DataFrame, row_wire: T.StructType) -> DataFrame:
         F.col("e.source.lsn").alias("lsn"),
         F.col("e.source.txId").alias("tx_id"),
         F.col("e.ts_ms").alias("ts_ms"),
+        F.col("e.source.ts_ms").alias("source_ms"),
         F.col("e.source.schema").alias("schema_name"),
         F.col("e.source.table").alias("table_name"),
         typed_row(F.col("e.before"), row_wire).alias("before"),
@@ -170,7 +171,7 @@ def table_changes(events: DataFrame, schema: str, table: str, row_wire: T.Struct
     )
     key_col = F.when(F.col("op") == "d", F.col(f"before.{key}")).otherwise(F.col(f"after.{key}"))
     return changes.select(
-        key_col.alias(key), "op", "lsn", "after", *RECORD_ID
+        key_col.alias(key), "op", "lsn", "source_ms", "after", *RECORD_ID
     ).where(F.col(key).isNotNull())
 
 

@@ -1,4 +1,4 @@
-"""The next value within a group, without a window over the whole group.
+"""Next values and row numbers within a group, without a window over the whole group.
 
 A window partitioned by a key sends all of that key's rows to one task; when
 one key carries a large share of the data that task holds it all. Here the
@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelake.workspace import ensure_checkpoint_dir
+
 
 def with_next(df: DataFrame, keys: Sequence[str], order: str, width: int, name: str) -> DataFrame:
     """``df`` with column ``name``: the next larger ``order`` value among rows of equal ``keys``.
@@ -31,3 +33,20 @@ def with_next(df: DataFrame, keys: Sequence[str], order: str, width: int, name:
     return joined.withColumn(name, F.coalesce(F.col("_next_in"), F.col("_next_lo"))).drop(
         "_range", "_next_in", "_next_lo"
     )
+
+
+def numbered(df: DataFrame, key: str, order: Sequence[Column], name: str) -> DataFrame:
+    """``df`` with column ``name``: 1, 2, 3 and so on among rows of equal ``key``, nulls being equal too.
+
+    Rows are range-partitioned on key and order, so a key that holds most rows spans many tasks. Each
+    part numbers its own rows, and starts from the rows of its key in the parts before it. The sorted rows are
+    checkpointed: where a part begins must not change between the two steps.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(F.asc_nulls_first(key), *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    inner = ranged.withColumn("_no", F.row_number().over(Window.partitionBy(key, "_part").orderBy(*order)))
+    sizes = ranged.groupBy(key, "_part").count()
+    before = F.sum("count").over(Window.partitionBy(key).orderBy("_part")) - F.col("count")
+    starts = sizes.select(F.col(key).alias("_key"), F.col("_part").alias("_own"), before.alias("_before"))
+    found = inner.join(starts, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_part") == F.col("_own")))
+    return found.withColumn(name, F.col("_before") + F.col("_no")).drop("_part", "_no", "_key", "_own", "_before")

@@ -43,17 +43,18 @@ def typed_trades(records: DataFrame, decimal_type: T.DecimalType = DEFAULT_DECIM
     return distinct_records(parse_records(records, decimal_type)).select(*TRADE_FIELDS)
 
 
-def clean_trades(records: DataFrame) -> DataFrame:
-    """Analysable trades: s, t, p, v with p and v as DECIMAL(18,8) and p > 0."""
-    parsed = parse_records(records)
+def clean_trades(records: DataFrame, *keep: str) -> DataFrame:
+    """Analysable trades: s, t, p, v with p and v as DECIMAL(18,8) and p > 0, then the record's ``keep``."""
+    parsed = parse_records(records, keep=(*RECORD_ID, *keep))
     rounded = parsed.select(
         *RECORD_ID,
+        *keep,
         "s",
         "t",
         F.col("p").try_cast(TRADE_DECIMAL).alias("p"),
         F.col("v").try_cast(TRADE_DECIMAL).alias("v"),
     ).where(F.col("s").isNotNull() & F.col("t").isNotNull() & (F.col("p") > 0))
-    return distinct_records(rounded).select("s", "t", "p", "v")
+    return distinct_records(rounded).select("s", "t", "p", "v", *keep)
 
 
 def notional(p, v):

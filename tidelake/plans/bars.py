@@ -7,10 +7,11 @@ sends at most one partial row per bucket from each task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidelake.functions.columns import instant
 from tidelake.operators.trades import epoch_ms_to_timestamp, floor_to, time_price_key
 
 DAY_MS = 86_400_000
@@ -230,3 +231,27 @@ def last_prices(trades: DataFrame) -> DataFrame:
         F.max("t").alias("last_t"), F.max_by("p", order).alias("last_p"),
         F.count(F.lit(1)).alias("n_trades"),
     )
+
+
+def restated_bars(trades: DataFrame) -> DataFrame:
+    """Daily bars that late trades reached after the day's end: as known then (``first_``) beside the final ones.
+
+    ``trades`` carry their record's broker ``timestamp``; from the end of their day on they are late.
+    """
+    day = floor_to(F.col("t"), DAY_MS)
+    known = F.unix_millis(instant(F.col("timestamp")))
+    late = F.coalesce(known >= F.try_add(day, F.lit(DAY_MS)), F.lit(False))
+    order = time_price_key(F.col("t"), F.col("p"))
+
+    def bar(own: Column, prefix: str) -> list[Column]:
+        # a null order or value takes a trade out of the aggregate
+        pick = lambda c: F.when(own, c)
+        values = {
+            "open_p": F.min_by("p", pick(order)), "high_p": F.max(pick(F.col("p"))), "low_p": F.min(pick(F.col("p"))),
+            "close_p": F.max_by("p", pick(order)), "volume": F.sum(pick(F.coalesce("v", F.lit(0).cast("decimal(18,8)")))),
+        }
+        return [c.cast("double").alias(prefix + name) for name, c in values.items()]
+
+    return trades.groupBy("s", day.alias("day_ms")).agg(
+        F.count("*").alias("n_trades"), F.count_if(late).alias("n_late"), *bar(F.lit(True), ""), *bar(~late, "first_")
+    ).where("n_late > 0")

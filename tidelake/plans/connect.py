@@ -37,9 +37,7 @@ def current_balances(records: DataFrame) -> DataFrame:
     """Latest balance per (account, currency): greatest as_of, then (partition, offset)."""
     landed = with_columns_of(land_topic(records, "ops.balances"), BALANCES, "partition", "offset")
     order = F.struct("as_of", "partition", "offset")
-    latest = landed.where(F.col("account_id").isNotNull() & F.col("ccy").isNotNull()).groupBy(
-        "account_id", "ccy"
-    ).agg(F.max_by(F.struct("balance", "as_of"), order).alias("w"))
+    latest = landed.groupBy("account_id", "ccy").agg(F.max_by(F.struct("balance", "as_of"), order).alias("w"))
     return latest.select("account_id", "ccy", F.col("w.balance").alias("balance"),
                          F.col("w.as_of").alias("as_of"))
 
@@ -66,19 +64,21 @@ def account_daily_fills(fills: DataFrame) -> DataFrame:
     )
 
 
-def fill_slippage(fills: DataFrame, trades: DataFrame) -> DataFrame:
-    """Each fill's price against the market VWAP of its symbol and minute, in basis points."""
+def with_market_vwap(fills: DataFrame, trades: DataFrame) -> DataFrame:
+    """Fills with the market's volume-weighted price ``vwap`` in the minute and symbol of each."""
     vwap = (
         trades.where(F.col("v") > 0)
         .groupBy("s", floor_to(F.col("t"), MINUTE_MS).alias("minute_ms"))
         .agg(F.sum(F.col("p") * F.col("v")).alias("pv"), F.sum("v").alias("vol"))
         .select("s", "minute_ms", (F.col("pv").cast("double") / F.col("vol").cast("double")).alias("vwap"))
     )
-    keyed = fills.select("fill_id", "symbol", "side", "price",
-                         floor_to(F.col("filled_at"), MINUTE_MS).alias("minute_ms"))
-    joined = keyed.join(
-        vwap.withColumnRenamed("s", "symbol"), ["symbol", "minute_ms"], "left"
-    )
+    keyed = fills.withColumn("minute_ms", floor_to(F.col("filled_at"), MINUTE_MS))
+    return keyed.join(vwap.withColumnRenamed("s", "symbol"), ["symbol", "minute_ms"], "left")
+
+
+def fill_slippage(fills: DataFrame, trades: DataFrame) -> DataFrame:
+    """Each fill's price against the market VWAP of its symbol and minute, in basis points."""
+    joined = with_market_vwap(fills.select("fill_id", "symbol", "side", "price", "filled_at"), trades)
     bps = (F.col("price") / F.col("vwap") - 1) * 10_000
     return joined.select(
         "fill_id", "symbol", "side", "price", "vwap",

@@ -226,3 +226,28 @@ def load_sheet(spark: SparkSession, exports: DataFrame, export_id: int, table: s
     rows = export_rows(split, columns)
     rows.write.insertInto(table, overwrite=not append)
     return spark.table(table)
+
+
+def tier_history(exports: DataFrame) -> DataFrame:
+    """When each symbol of every tiers sheet had which tier and desk, from the sheet's repeated full exports.
+
+    A period is a run of consecutive accepted exports that list the symbol with the same tier and desk. In a run, an
+    export's number less the symbol's own count of exports in that state stays the same, which names the run.
+    """
+    accepted = judge_exports(exports).where("accepted")
+    for name in ("s", "tier", "desk"):
+        accepted = accepted.where(F.array_contains("table_columns", name))
+    order = Window.partitionBy("sheet_id").orderBy("exported_at", "export_id")
+    numbers = accepted.select(
+        "export_id", "sheet_id", instant(F.col("exported_at")).alias("valid_from"), F.row_number().over(order).alias("no"),
+        F.lead(instant(F.col("exported_at"))).over(order).alias("valid_to"),
+    )
+    rows = export_rows(accepted, ["s", "tier", "desk"], keep=("export_id",), row_no=True).where("s is not null")
+    states = rows.groupBy("export_id", "s").agg(F.min(F.struct("row_no", "tier", "desk")).alias("state"))
+    states = states.select("export_id", "s", "state.tier", "state.desk").join(numbers, "export_id")
+    same = ["sheet_id", "s", "tier", "desk"]
+    runs = states.withColumn("run", F.col("no") - F.row_number().over(Window.partitionBy(*same).orderBy("no")))
+    return runs.groupBy(*same, "run").agg(
+        F.min_by("export_id", "no").alias("first_export_id"), F.min_by("valid_from", "no").alias("valid_from"),
+        F.max(F.struct("no", "valid_to"))["valid_to"].alias("valid_to"), F.count("*").alias("n_exports"),
+    ).select("sheet_id", "s", "first_export_id", "tier", "desk", "valid_from", "valid_to", "n_exports")
