@@ -42,10 +42,21 @@ WORD = (
     r"sidebar|side|menu|nav\w*|breadcrumbs?|header|masthead|footer|share|sharing|social|related|newsletter|subscribe|login|search|"
     r"complementary|contentinfo)"
 )
-#: Whole class, id and role names that mark what is not the article; "has-sidebar" or "page-header" don't.
-CHROME = re.compile(rf"(?<!\S)(?:site[_-])?{WORD}(?:[_-](?:{WORD}|area|bar|box|buttons|links|list|signup|slot))*(?!\S)", re.I)
+#: Words that mark what is not the article in any part of a name, such as "user-comments" or "sidebar-left".
+PART = (
+    r"(?:ads?|advert\w*|sponsor\w*|banner|cookies?|consent|popup|modal|comments?|disqus|sidebar|menu|nav|navbar|navigation|"
+    r"breadcrumbs?|footer|masthead|social|related|newsletter|subscribe)"
+)
+STATE = r"(?:open|closed|on|off|enabled|disabled|active|visible)"
+#: Class, id and role names of page furniture; "has-sidebar", "comments-open" or "page-header" are none.
+CHROME = re.compile(
+    rf"(?<!\S)(?:(?:site[_-])?{WORD}(?:[_-](?:{WORD}|area|bar|box|buttons|links|list|signup|slot))*"
+    rf"|(?!(?:has|is|no|not|with|without)[_-])(?:[a-z0-9]+[_-]+)*{PART}(?![_-]{STATE}(?!\S))(?:[_-]+[a-z0-9]+)*)(?!\S)",
+    re.I,
+)
 KIND = re.compile(r"(header)|comment|disqus|repl(?:y|ies)", re.I)
 SPACE = re.compile(r"\s+")
+LEVELS = 64  # containers told apart inside each other; deeper ones count as part of the last
 SHORT = 25  # characters from which text without a paragraph or the like around it weighs in full
 
 
@@ -58,6 +69,7 @@ class Furniture:
     around: Furniture | None
     running: int = 0
     titled: bool = False  # holds the main element or a top heading
+    level: int = 1
 
     def chain(self) -> Iterator[Furniture]:
         at: Furniture | None = self
@@ -143,7 +155,7 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
                 inside = inside.around
             names = " ".join(next(filter(None, x), "") for x in NAMES.findall(m[4])) if "=" in m[4] else ""
             path = stack[-1][1] if stack else ""
-            if tag in BLOCKS and tag not in TEXTUAL:
+            if tag in BLOCKS and tag not in TEXTUAL and len(stack) < LEVELS:
                 path += f"/{tag}" + "".join(f".{c}" for c in sorted(re.sub(r"\d+", "", names).lower().split()))
             stack.append((tag, path))
             if tag == "main":
@@ -154,9 +166,12 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
             if tag not in BLOCKS:
                 if not skip and (named or tag in CONTROLS):
                     skip = len(stack)
+            elif inside and inside.level == LEVELS:
+                pass
             elif named or tag in FURNITURE and not (tag == "header" and any(t in ("article", "main") for t, _ in stack)):
                 kind = KIND.search(named[0]) if named else None
-                inside = Furniture("header" if kind and kind[1] else "comments" if kind else tag, len(stack), inside)
+                kind = "header" if kind and kind[1] else "comments" if kind else tag
+                inside = Furniture(kind, len(stack), inside, level=inside.level + 1 if inside else 1)
         while inside and inside.depth > len(stack):
             inside = inside.around
         if skip > len(stack):

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -83,16 +84,31 @@ def names_secret(text: str, start: int, end: int, least: float) -> bool:
     return bool(SENSITIVE.search(name)) or novelty(text, start, end) < least
 
 
+def merged(spans: list[tuple[str, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans, ordered by start, cover together."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for _, a, b in spans:
+        if ends and a <= ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+    return starts, ends
+
+
 def novel_spans(text: str, known: list[tuple[str, int, int]], least: float) -> list[tuple[str, int, int]]:
     """Long tokens near a sensitive word that stay incompressible and touch no known span."""
     found = []
+    starts, ends = merged(known)
     for group in adjoining(text):
         first, last = group[0][0], group[-1][1]
         near = SENSITIVE.search(text, max(0, first - NEAR), first) or SENSITIVE.search(text, last, last + NEAR)
         if not near and not any(names_secret(text, a, b, least) for a, b in group):
             continue
         for a, b in group:
-            if not any(s < b and a < e for _, s, e in known) and novelty(text, a, b) >= least:
+            after = bisect_right(ends, a)  # the first known stretch that ends behind the token's start
+            if (after == len(ends) or starts[after] >= b) and novelty(text, a, b) >= least:
                 found.append(("novel", a, b))
     return found
 
