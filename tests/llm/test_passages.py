@@ -42,3 +42,18 @@ def test_removed_bytes_match_all_strings(spark, monkeypatch, large, chunk):
 
 def test_no_documents(spark):
     assert passages.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_planted_passages(spark):
+    # made-up texts of distinct words; one passage of 900 bytes stands in three of them, one of 399 bytes, brackets included, in two
+    prose = lambda tag, n: " ".join(f"{tag}{i}" for i in range(n))
+    long, short = prose("passage", 99)[:900], prose("near", 99)[:397]
+    rows = [prose(f"own{k}x", 80) for k in range(5)]
+    rows = [f"{t}<{k}>{long}[{k}]" if k < 3 else f"{t}<{k}>{short}[{k}]" for k, t in enumerate(rows)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in passages.remove_repeats(docs).collect()}
+    for k, text in enumerate(rows):
+        left = text.replace(f">{long}[", "") if k < 3 else text
+        assert found[k]["n_bytes"] == len(text)
+        assert found[k]["n_removed"] == len(text) - len(left), k
+        assert bytes(found[k]["kept"]).decode() == left

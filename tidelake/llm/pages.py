@@ -57,6 +57,7 @@ CHROME = re.compile(
 KIND = re.compile(r"(header)|comment|disqus|repl(?:y|ies)", re.I)
 SPACE = re.compile(r"\s+")
 LEVELS = 64  # containers told apart inside each other; deeper ones count as part of the last
+CELLS = 8  # parts that the pages of one host are dealt into
 SHORT = 25  # characters from which text without a paragraph or the like around it weighs in full
 
 
@@ -242,7 +243,10 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
     whole = held.where("path = ''").select("_host", F.col("n").alias("pages"), F.col("size").alias("total"))
     same = held.where("path != '' and same and n >= 3").join(whole, "_host").where("5 * n >= 4 * pages").groupBy("_host")
     same = same.agg(F.collect_list("path").alias("_template"), F.sum("size").alias("size"), F.max("total").alias("total"))
-    template = same.where("2 * size < total").select("_host", "_template")
+    # written, so that Spark knows its size and moves it rather than the pages; else a host's pages are dealt into cells
+    cells = F.explode(F.sequence(F.lit(0), F.lit(CELLS - 1)))
+    template = written(same.where("2 * size < total").select("_host", cells.alias("_cell"), "_template"), "host_templates")
+    pages = pages.withColumn("_cell", F.pmod(F.xxhash64(url, html), F.lit(CELLS)).cast("int"))
 
     def texts():
         def compute(part: pa.RecordBatch) -> dict[str, object]:
@@ -252,4 +256,4 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
 
         return compute
 
-    return map_texts(pages.join(template, "_host", "left"), html, "text string, n_chars long", texts, (html, "_host", "_template"))
+    return map_texts(pages.join(template, ["_host", "_cell"], "left"), html, "text string, n_chars long", texts, (html, "_host", "_cell", "_template"))
