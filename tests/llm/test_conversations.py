@@ -16,14 +16,14 @@ def repaired(spark, turns):
 def test_cheapest_edits(spark):
     cases = {
         "KK": [("user", "Hi."), ("assistant", "Hello.")],
-        "KKIKK": [("user", "Hi."), ("assistant", "Hello."), ("assistant", "More."), ("user", "Why?"), ("assistant", "So.")],
+        "KKIKKK": [("user", "Hi."), ("assistant", "Hello."), ("assistant", "More."), ("user", "Why?"), ("assistant", "So.")],
         "KI": [("user", "Hi.")],
         "D": [("system", " ")],
         "DKK": [("assistant", ""), ("user", "Hi."), ("assistant", "Hello.")],
         "KKD": [("user", "Hi."), ("assistant", "Hello."), ("user", "Hi.")],
         "KR": [("user", "Hi."), ("user", "Hello.")],
     }
-    costs = {"KK": 0, "KKIKK": 2, "KI": 2, "D": 3, "DKK": 3, "KKD": 3, "KR": 2}
+    costs = {"KK": 0, "KKIKKK": 2, "KI": 2, "D": 3, "DKK": 3, "KKD": 3, "KR": 2}
     for audit, turns in cases.items():
         found = repaired(spark, turns)
         assert (found["audit"], found["cost"]) == (audit, costs[audit]), turns
