@@ -40,3 +40,11 @@ def test_links_match_all_pairs(spark, monkeypatch, cell, block):
 
 def test_no_vectors(spark):
     assert vectors.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_near_copies_give_one_row_each(spark):
+    rng = np.random.default_rng(5)
+    near = rng.standard_normal(16) + rng.standard_normal((300, 16)) * 0.01
+    rows = spark.createDataFrame([(i, r.tolist(), 1) for i, r in enumerate(near)], "id long, vector array<double>, copies long")
+    found = vectors.linked(rows, 16, 0.95).collect()
+    assert len(found) == 300 and all(r["b"] == found[0]["b"] and r["others"] == 299 for r in found)

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidelake.llm.common import written
 from tidelake.llm.components import connected_components
@@ -49,33 +50,39 @@ def layout(n: int, similarity: float) -> tuple[int, int]:
     return sides, 1 if together == 1 else math.ceil(math.log(MISS) / math.log(1 - together))
 
 
-def similar_in(ids: np.ndarray, rows: np.ndarray, first: np.ndarray, similarity: float) -> np.ndarray:
-    """Pairs of similar unit rows; with two blocks, only pairs of one from each.
+def similar_in(rows: np.ndarray, first: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of similar unit rows, a stretch of pairs at a time; with two blocks, only pairs of one from each.
 
-    The rows are sorted along the first line, so a query's window there is one stretch of
-    rows, and collisions on the other lines are counted inside it.
+    The rows are sorted on every line. A row's window is then a range of ranks, and a collision is a rank inside it.
     """
+    n = len(rows)
     lines = np.random.default_rng(17).standard_normal((rows.shape[1], LINES))
     # rounding must not push a pair out of a window
     window = REACH * math.sqrt(2 - 2 * similarity) + 1e-9
-    spots = rows @ lines
-    order = np.argsort(spots[:, 0], kind="stable")
-    ids, rows, first, spots = ids[order], rows[order], first[order], spots[order]
-    ends = np.searchsorted(spots[:, 0], spots[:, 0] + 2 * window, "right")
-    least, crossing, found = least_collisions(LINES, MISS), not first.all(), []
-    for a in range(0, len(ids), 64):
-        b = min(a + 64, len(ids))
+    spots = (rows @ lines).T
+    order = np.argsort(spots[0], kind="stable")
+    rows, first, spots = rows[order], first[order], spots[:, order]
+    unsigned = np.min_scalar_type(n)  # a rank before the window wraps around to a large number
+    ranks, opens, widths = (np.empty((LINES, n), unsigned) for _ in range(3))
+    for k, line in enumerate(spots):
+        by = np.argsort(line, kind="stable")
+        ranks[k, by] = np.arange(n)
+        low = np.searchsorted(line[by], line - window, "left")
+        opens[k], widths[k] = low, np.searchsorted(line[by], line + window, "right") - low
+    ends = np.searchsorted(spots[0], spots[0] + window, "right")
+    least, crossing = least_collisions(LINES, MISS), not first.all()
+    for a in range(0, n, 64):
+        b = min(a + 64, n)
         end = int(ends[b - 1])
         count = np.zeros((b - a, end - a), np.int8)
         for k in range(LINES):
-            count += np.abs(spots[a:b, k, None] - spots[None, a:end, k]) <= window
+            count += ranks[k, None, a:end] - opens[k, a:b, None] < widths[k, a:b, None]
         i, j = np.nonzero(count >= least)
         i, j = i + a, j + a
         keep = (i < j) & ((first[i] != first[j]) if crossing else True)
         i, j = i[keep], j[keep]
         near = np.einsum("ij,ij->i", rows[i], rows[j]) >= similarity
-        found.append(np.stack([ids[i[near]], ids[j[near]]], axis=1))
-    return np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+        yield order[i[near]], order[j[near]]
 
 
 def unit_rows(column: pa.Array, width: int) -> np.ndarray:
@@ -83,41 +90,76 @@ def unit_rows(column: pa.Array, width: int) -> np.ndarray:
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
+def cells_of(rows: np.ndarray, sides: int, tables: int) -> np.ndarray:
+    """The cell of every unit row in every table."""
+    lines = np.random.default_rng(23).standard_normal((rows.shape[1], tables * sides))
+    over = (rows @ lines > 0).reshape(len(rows), tables, sides)
+    return (over * (1 << np.arange(sides, dtype=np.int64))).sum(2) * tables + np.arange(tables)
+
+
 def celled(vectors: DataFrame, width: int, sides: int, tables: int) -> DataFrame:
-    """The cell of every vector in every table, as ``cells``."""
-    schema = "id long, vector array<double>, cells array<long>"
+    """``vectors`` with their cells in all tables, as ``cells``."""
+    schema = T.StructType(vectors.schema.fields + [T.StructField("cells", T.ArrayType(T.LongType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = np.random.default_rng(23).standard_normal((width, tables * sides))
         for batch in batches:
             if not batch.num_rows:
                 continue
-            over = (unit_rows(batch.column(1), width) @ lines > 0).reshape(batch.num_rows, tables, sides)
-            cells = (over * (1 << np.arange(sides, dtype=np.int64))).sum(2) * tables + np.arange(tables)
+            cells = cells_of(unit_rows(batch.column("vector"), width), sides, tables)
             offsets = pa.array(np.arange(0, cells.size + 1, tables), pa.int32())
             lists = pa.ListArray.from_arrays(offsets, pa.array(cells.ravel(), pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["id", "vector", "cells"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], schema.names)
 
     return vectors.mapInArrow(run, schema)
 
 
-def similar_pairs(vectors: DataFrame, width: int, similarity: float) -> DataFrame:
-    """Pairs (a, b) of distinct ids of equally wide vectors with at least this cosine."""
+def forest(n: int, i: np.ndarray, j: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """The smallest place reachable from each of ``n`` places over the links and those to ``root``."""
+    i, j = np.concatenate([i, np.arange(n)]), np.concatenate([j, root])
+    while True:
+        low = np.minimum(root[i], root[j])
+        new = root.copy()
+        for ends in (i, j, root[i], root[j]):
+            np.minimum.at(new, ends, low)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
+
+
+def linked(vectors: DataFrame, width: int, similarity: float) -> DataFrame:
+    """What equally wide vectors (``id``, ``vector``, ``copies``) are linked to, without a row for each link.
+
+    Every two blocks of a cell that are compared give at most one row (a, b, others) per vector: ``b`` is one vector
+    of those reachable from ``a`` there, and ``others`` adds up the copies of all vectors found similar to it. The
+    sum over all rows is exact, since a pair counts only in the first table where both share a cell.
+    """
     sides, tables = layout(vectors.count(), similarity)
-    rows = celled(vectors, width, sides, tables).select("id", "vector", F.explode("cells").alias("cell"))
+    rows = celled(vectors, width, sides, tables).select("id", "vector", "copies", F.explode("cells").alias("cell"))
     sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     # every row meets its own block and each other block of its cell once
     own, other = F.pmod(F.xxhash64("id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     rows = rows.join(sizes, "cell").withColumn("own", own).withColumn("other", other)
-    rows = rows.select("cell", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "id", "vector")
+    rows = rows.select("cell", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "id", "vector", "copies")
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        ids, own = table.column("id").to_numpy(), table.column("own").to_numpy()
-        first = own == key[1].as_py()
-        found = similar_in(ids, unit_rows(table.column("vector").combine_chunks(), width), first, similarity)
-        return pa.table({"a": found.min(1, initial=2**63 - 1), "b": found.max(1, initial=-(2**63))})
+        ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
+        unit, n = unit_rows(table.column("vector").combine_chunks(), width), table.num_rows
+        others, root, cells = np.zeros(n, np.int64), np.arange(n), None
+        for i, j in similar_in(unit, table.column("own").to_numpy() == key[1].as_py(), similarity):
+            if not len(i):
+                continue
+            if cells is None:
+                cells = cells_of(unit, sides, tables)
+            new = (cells[i] == cells[j]).argmax(1) == key[0].as_py() % tables
+            i, j = i[new], j[new]
+            np.add.at(others, i, copies[j])
+            np.add.at(others, j, copies[i])
+            root = forest(n, i, j, root)
+        some = others > 0
+        return pa.table({"a": ids[some], "b": ids[root[some]], "others": others[some]})
 
-    return rows.groupBy("cell", "x", "y").applyInArrow(run, "a long, b long").distinct()
+    return rows.groupBy("cell", "x", "y").applyInArrow(run, "a long, b long, others long")
 
 
 def similar_vectors(table: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", similarity: float = 0.95) -> DataFrame:
@@ -129,7 +171,8 @@ def similar_vectors(table: DataFrame, vec_id: str = "vec_id", vector: str = "emb
     non-finite numbers are linked with nothing. A row without an id is linked with nothing and kept.
     Rows that repeat an id count as vectors of their own, and share a component.
     """
-    value = F.col(vector).cast("array<double>")
+    given = table.schema[vector].dataType
+    value = F.col(vector) if given == T.ArrayType(T.FloatType()) else F.col(vector).cast("array<double>")
     finite = F.forall(value, lambda x: F.coalesce(F.abs(x) < F.lit(math.inf), F.lit(False)) & ~F.isnan(x))
     sound = F.coalesce(finite & F.exists(value, lambda x: x != 0), F.lit(False)) & F.col(vec_id).isNotNull()
     rows = table.select(F.col(vec_id).cast("long").alias("id"), F.when(sound, value).alias("vector"))
@@ -139,13 +182,12 @@ def similar_vectors(table: DataFrame, vec_id: str = "vec_id", vector: str = "emb
     classes = written(full.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vector_classes")
     links = None
     for (width,) in classes.select(F.size("vector")).distinct().collect():
-        pairs = similar_pairs(classes.where(F.size("vector") == width).select("id", "vector"), width, similarity)
+        pairs = linked(classes.where(F.size("vector") == width).select("id", "vector", "copies"), width, similarity)
         links = pairs if links is None else links.unionByName(pairs)
     if links is None:
-        links = rows.sparkSession.createDataFrame([], "a long, b long")
+        links = rows.sparkSession.createDataFrame([], "a long, b long, others long")
     links = written(links, "vector_links")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    near = both.join(classes.select(F.col("id").alias("b"), "copies"), "b").groupBy("a").agg(F.sum("copies").alias("others"))
+    near = links.groupBy("a").agg(F.sum("others").alias("others"))
     firsts = classes.select("vector", F.col("id").alias("first"), "copies")
     out = rows.join(firsts, "vector", "left")
     groups = connected_components(links).select(F.col("id").alias("first"), "component")
