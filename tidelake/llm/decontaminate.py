@@ -80,12 +80,12 @@ class FmIndex:
             row = np.where(up, zeros + ones[row], row - ones[row])
         return out
 
-    def search(self, phrases: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows [low, high) of each phrase; phrases are padded on the left."""
-        low, high = np.zeros(len(phrases), np.int64), np.full(len(phrases), self.size)
-        for k in range(1, phrases.shape[1] + 1):
+    def search(self, symbols: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows [low, high) of each phrase: the ``lengths`` symbols before its end in ``symbols``."""
+        low, high = np.zeros(len(ends), np.int64), np.full(len(ends), self.size)
+        for k in range(1, int(lengths.max(initial=0)) + 1):
             own = np.flatnonzero((lengths >= k) & (low < high))
-            symbol = phrases[own, -k] + 1
+            symbol = symbols[ends[own] - k] + 1
             base = self.before[symbol]
             low[own], high[own] = base + self.rank(symbol, low[own]), base + self.rank(symbol, high[own])
         return low, high
@@ -104,22 +104,19 @@ class FmIndex:
 
 
 class Phrases:
-    """Windows of benchmark items, as symbols of the benchmark's own vocabulary."""
+    """Windows of benchmark items: stretches of the benchmark, as symbols of its own vocabulary."""
 
     def __init__(self, items: list[tuple[str, str]], window: int):
         self.hasher = WordHasher(WORD)
         column = pa.array([t or "" for _, t in items], pa.large_string())
         words, at = self.hasher.words(*text_bytes(column))
         self.vocabulary = np.unique(words)
-        symbol = np.searchsorted(self.vocabulary, words) + 1
-        rows, owner = [], []
-        for i, (a, b) in enumerate(zip(at, at[1:])):
-            size = min(window, b - a)
-            for s in range(a, b - size + 1) if size else ():
-                rows.append(np.concatenate([np.zeros(window - size, np.int64), symbol[s : s + size]]))
-                owner.append(i)
-        self.rows = np.array(rows, np.int64).reshape(-1, window)
-        self.lengths, self.owner = (self.rows > 0).sum(1), np.array(owner, np.int64)
+        self.text = np.searchsorted(self.vocabulary, words) + 1
+        sizes = np.minimum(np.diff(at), window)
+        count = np.where(sizes > 0, np.diff(at) - sizes + 1, 0)
+        self.owner = np.repeat(np.arange(len(items)), count)
+        self.lengths = sizes[self.owner]
+        self.ends = np.arange(len(self.owner)) - (np.cumsum(count) - count - at[:-1])[self.owner] + self.lengths
         self.names = [str(name) for name, _ in items]
         # a quick look at the top bits spares most words the search in the vocabulary
         self.maybe = np.zeros(1 << 16, bool)
@@ -135,7 +132,7 @@ class Phrases:
     def find(self, words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First word, length and item of every occurrence in the texts with word offsets ``at``."""
         none = np.zeros(0, np.int64)
-        if not len(self.rows) or not len(words):
+        if not len(self.owner) or not len(words):
             return none, none, none
         symbol = self.symbols(words)
         edge = np.zeros(len(words) + 1, bool)
@@ -153,7 +150,7 @@ class Phrases:
         text = symbol[np.minimum(source, len(symbol) - 1)]
         text[start + sizes] = 0
         index = FmIndex(text, len(self.vocabulary))
-        low, high = index.search(self.rows, self.lengths)
+        low, high = index.search(self.text, self.ends, self.lengths)
         count = np.maximum(high - low, 0)
         phrase = np.repeat(np.arange(len(count)), count)
         row = np.arange(len(phrase)) - np.repeat(np.cumsum(count) - count, count) + low[phrase]
