@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelake.operators.trades import floor_to
 from tidelake.workspace import ensure_checkpoint_dir
 
 
@@ -35,6 +36,24 @@ def with_next(df: DataFrame, keys: Sequence[str], order: str, width: int, name:
     )
 
 
+def with_last_before(df: DataFrame, keys: Sequence[str], order: str, width: int, value: Column, name: str) -> DataFrame:
+    """``df`` with column ``name``: the latest ``value`` that isn't null among earlier rows of equal ``keys``.
+
+    Null where there is none, or where a key is null. ``order`` is a whole number, distinct within a key.
+    """
+    ranged = df.withColumn("_range", F.coalesce(floor_to(F.col(order), width), order)).withColumn("_value", value)
+
+    def last(place: str, window: Window) -> Column:
+        return F.last(place, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    newest = F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col(order))).alias("_newest")
+    ranges = ranged.groupBy(*keys, "_range").agg(newest)
+    ranges = ranges.select(*keys, "_range", last("_newest", Window.partitionBy(*keys).orderBy("_range")).alias("_before"))
+    inner = ranged.withColumn("_inside", last("_value", Window.partitionBy(*keys, "_range").orderBy(order)))
+    joined = inner.join(ranges, [*keys, "_range"], "left")
+    return joined.withColumn(name, F.coalesce("_inside", "_before")).drop("_range", "_value", "_inside", "_before")
+
+
 def numbered(df: DataFrame, key: str, order: Sequence[Column], name: str) -> DataFrame:
     """``df`` with column ``name``: 1, 2, 3 and so on among rows of equal ``key``, nulls being equal too.
 

@@ -97,10 +97,28 @@ def refresh_sheet(exports: DataFrame, sheet_id: str) -> DataFrame:
     accepted, columns = _accepted(exports, sheet_id)
     if columns is None:
         return _empty(exports.sparkSession, TIER_COLUMNS)
+    return export_rows(_newest(accepted), columns)
+
+
+def _newest(accepted: DataFrame) -> DataFrame:
     newest = accepted.agg(
         F.max_by("export_id", F.struct("exported_at", "export_id")).alias("export_id")
     )
-    return export_rows(accepted.join(newest, "export_id", "left_semi"), columns)
+    return accepted.join(newest, "export_id", "left_semi")
+
+
+def sheet_with(exports: DataFrame, *columns: str) -> str | None:
+    """The smallest id of a sheet whose table has all these columns."""
+    accepted = judge_exports(exports).where("accepted")
+    for name in columns:
+        accepted = accepted.where(F.array_contains("table_columns", name))
+    return accepted.agg(F.min("sheet_id")).first()[0]
+
+
+def newest_rows(exports: DataFrame, sheet_id: str | None, *columns: str) -> DataFrame:
+    """The rows of the sheet's newest accepted export, numbered by ``row_no``; none without a sheet."""
+    accepted = judge_exports(exports.where(F.col("sheet_id") == F.lit(sheet_id))).where("accepted")
+    return export_rows(_newest(accepted), list(columns), row_no=True)
 
 
 def refresh_sheet_append(exports: DataFrame, sheet_id: str) -> DataFrame:
