@@ -50,3 +50,32 @@ def test_stream_apply_changes_over_batches_and_restarts(spark, sf_small, scratch
     run.start_apply_changes(spark, base, landing, f"{scratch}/t", f"{scratch}/c", max_files_per_trigger=1)
     got = run.read_current_version(spark, f"{scratch}/t")
     assert _rows(got) == _rows(apply_changes(base, events).select(*got.columns))
+
+
+def test_balances_over_batches_and_restarts(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from tidelake.plans.connect import current_balances
+
+    records = spark.read.parquet(f"{data_root}/odd/connect_records.parquet")
+    parts = [records.where(F.col("offset") % 3 == k) for k in (2, 1, 0)]  # later balances land first
+    for part in parts[:2]:
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    run.start_balance_upsert(spark, f"{scratch}/landing", f"{scratch}/t", f"{scratch}/c", max_files_per_trigger=1)
+    parts[2].coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    run.start_balance_upsert(spark, f"{scratch}/landing", f"{scratch}/t", f"{scratch}/c", max_files_per_trigger=1)
+    got, expected = run.read_current_version(spark, f"{scratch}/t"), current_balances(records)
+    assert _rows(got.select(*expected.columns)) == _rows(expected) and not expected.isEmpty()
+
+
+def test_captured_records_are_published_once_across_restarts(spark, sf_small, scratch):
+    from pyspark.sql import functions as F
+
+    from tidelake.plans.changes import capture_routing
+
+    events = spark.read.parquet(f"{sf_small}/change_events.parquet")
+    for k in (0, 1):
+        events.where(F.col("offset") % 2 == k).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        run.start_capture_publish(spark, f"{scratch}/landing", f"{scratch}/topics", f"{scratch}/c")
+    got = spark.read.parquet(f"{scratch}/topics").groupBy("topic").count()
+    assert _rows(got) == _rows(capture_routing(events).groupBy("out_topic").count())

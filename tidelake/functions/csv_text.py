@@ -36,6 +36,12 @@ def split_records(text: str | None) -> list[list[str]] | None:
     i, n = 0, len(text)
     quoted = False
     while i < n:
+        if not (quoted or record or cell):  # a line without quotes is a record
+            end = text.find("\n", i)
+            if end >= 0 and text.find('"', i, end) < 0:
+                records.append(text[i:end].removesuffix("\r").split(","))
+                i = end + 1
+                continue
         ch = text[i]
         if quoted:
             if ch == '"':

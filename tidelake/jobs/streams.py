@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelake.plans.connect import FILLS, with_columns_of
+from tidelake.jobs.changes import capture_routing
+from tidelake.plans.connect import BALANCES, FILLS, with_columns_of
 from tidelake.plans.sheets import refresh_sheet, tiers_sheet
 from tidelake.streaming import pipelines as run
 from tidelake.streaming.tables import start_trade_ingest, trade_table
@@ -88,6 +89,21 @@ def stream_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
     return current if current is not None else base
 
 
+def current_balances_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest balance per account and currency, merged per micro-batch."""
+    home = new_location(spark, "current_balances")
+    run.start_balance_upsert(spark, folder, f"{home}/table", f"{home}/checkpoint", **_landed(folder, "connect_records"))
+    current = run.read_current_version(spark, f"{home}/table")
+    return current.drop("partition", "offset") if current is not None else spark.createDataFrame([], BALANCES)
+
+
+def publish_captured(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the captured tables' change records to their own topics; returns which record went where."""
+    home = new_location(spark, "captured_topics")
+    run.start_capture_publish(spark, folder, f"{home}/topics", f"{home}/checkpoint", **_landed(folder, "change_events"))
+    return capture_routing(spark, folder)
+
+
 def _sheet_refresh(spark: SparkSession, folder: str, sheet_id: str | None, append: bool) -> DataFrame:
     exports = spark.read.parquet(f"{folder.rstrip('/')}/sheet_exports.parquet")
     sheet = sheet_id or tiers_sheet(exports)

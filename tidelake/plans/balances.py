@@ -5,20 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelake.operators.connect import land_topic
 from tidelake.operators.ordering import with_last_before
 from tidelake.operators.trades import floor_to
 from tidelake.plans.accounts import MONEY, QUANTITY, amount
 from tidelake.plans.bars import DAY_MS
-from tidelake.plans.connect import BALANCES, with_columns_of
+from tidelake.plans.connect import reported
 
 KEYS = ["account_id", "ccy"]
 
 
 def reported_balances(records: DataFrame) -> DataFrame:
     """Complete balances, one per account, currency and time: that of the greatest partition and offset."""
-    landed = with_columns_of(land_topic(records, "ops.balances"), BALANCES, "partition", "offset")
-    complete = landed.dropna().withColumn("balance", F.col("balance").cast("string").try_cast(QUANTITY))
+    complete = reported(records).dropna().withColumn("balance", F.col("balance").cast("string").try_cast(QUANTITY))
     return complete.groupBy(*KEYS, "as_of").agg(F.max_by("balance", F.struct("partition", "offset")).alias("balance"))
 
 

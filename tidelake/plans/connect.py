@@ -33,13 +33,21 @@ def with_columns_of(landed: DataFrame, schema: T.StructType, *keep: str) -> Data
     ))
 
 
-def current_balances(records: DataFrame) -> DataFrame:
-    """Latest balance per (account, currency): greatest as_of, then (partition, offset)."""
-    landed = with_columns_of(land_topic(records, "ops.balances"), BALANCES, "partition", "offset")
+def reported(records: DataFrame) -> DataFrame:
+    """Every readable record of the balances topic once, with its place in the topic."""
+    return with_columns_of(land_topic(records, "ops.balances"), BALANCES, "partition", "offset")
+
+
+def latest_balances(balances: DataFrame) -> DataFrame:
+    """The row of greatest as_of, then (partition, offset), per account and currency."""
     order = F.struct("as_of", "partition", "offset")
-    latest = landed.groupBy("account_id", "ccy").agg(F.max_by(F.struct("balance", "as_of"), order).alias("w"))
-    return latest.select("account_id", "ccy", F.col("w.balance").alias("balance"),
-                         F.col("w.as_of").alias("as_of"))
+    latest = balances.groupBy("account_id", "ccy").agg(F.max_by(F.struct("balance", "as_of", "partition", "offset"), order).alias("w"))
+    return latest.select("account_id", "ccy", "w.*")
+
+
+def current_balances(records: DataFrame) -> DataFrame:
+    """Latest balance per account and currency."""
+    return latest_balances(reported(records)).drop("partition", "offset")
 
 
 def connect_schema_versions(records: DataFrame) -> DataFrame:

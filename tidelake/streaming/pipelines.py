@@ -37,6 +37,7 @@ from tidelake.operators.sheets import export_rows, judge_exports
 from tidelake.operators.trades import clean_trades, epoch_ms_to_timestamp, parse_records, time_price_key
 from tidelake.plans import bars
 from tidelake.plans.changes import routed_records
+from tidelake.plans.connect import latest_balances, reported
 from tidelake.plans.frames import before_stop, first_failures
 from tidelake.sources.topics import RECORD_ID, Sink, folder_sink, read_topic
 
@@ -308,6 +309,28 @@ def start_apply_changes(spark: SparkSession, base: DataFrame, source: str, table
     return _finish(query, wait)
 
 
+def start_balance_upsert(spark: SparkSession, source: str, table_path: str, checkpoint: str, available_now: bool = True,
+                         wait: bool = True, file_glob: str | None = None,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the table of latest balances per account and currency up to date from the balances topic.
+
+    Each micro-batch is brought to one row per key and merged with the version before it. The newer balance
+    wins whichever came first, so late, repeated and replayed records change nothing. Versions are
+    read with ``read_current_version``; they keep each balance's place in the topic, which settles ties.
+    """
+    records = read_topic(spark, source, topics=["ops.balances"], streaming=True, file_glob=file_glob,
+                         max_files_per_trigger=max_files_per_trigger)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_balances(reported(batch))
+        earlier = [v for v in _committed_versions(spark, table_path) if v < batch_id]
+        if earlier:
+            latest = latest_balances(latest.unionByName(spark.read.parquet(f"{table_path}/v={earlier[-1]}")))
+        latest.write.mode("overwrite").parquet(f"{table_path}/v={batch_id}")
+
+    return _finish(_writer(records, checkpoint, available_now, "balance_upsert").foreachBatch(merge).start(), wait)
+
+
 # -- sheet refreshes ---------------------------------------------------------
 
 
