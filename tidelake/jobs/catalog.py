@@ -26,8 +26,7 @@ GROUP BY tiers.desk
 
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:
     """The landed topic files read by path and format with the topic schema."""
-    return plan.scan_files(spark, folder, "parquet", plan.TOPIC_RECORDS_SCHEMA,
-                           file_glob="topic_records.parquet")
+    return plan.scan_files(spark, f"{folder.rstrip('/')}/topic_records.parquet", "parquet", plan.TOPIC_RECORDS_SCHEMA)
 
 
 def attach_table(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
