@@ -1,5 +1,8 @@
 """CSV body splitting, checked on hand-written files with the awkward cases."""
 
+import pyarrow as pa
+
+from tidelake.functions import csv_text
 from tidelake.functions.csv_text import split_records
 
 
@@ -29,3 +32,10 @@ def test_empty_and_header_only():
 
 def test_blank_line_is_one_empty_cell():
     assert split_records("a\n\nb\n") == [["a"], [""], ["b"]]
+
+
+def test_long_batches_are_split_in_slices(monkeypatch):
+    monkeypatch.setattr(csv_text, "SLICE_BYTES", 10)
+    batch = pa.record_batch({"body": ["a,b\n1,2\n", "c", None, "d\n" * 20, "", "e"]})
+    assert [part.num_rows for part in csv_text._slices(batch, 0)] == [3, 1, 2]
+    assert pa.Table.from_batches(csv_text._slices(batch, 0)).to_pydict() == batch.to_pydict()
