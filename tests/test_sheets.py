@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tidelake.plans import sheets
 from tidelake.plans.sheets import (
     SheetRejected,
     load_sheet,
@@ -179,3 +180,15 @@ def test_history_matches_python_csv(spark, request, which):
         expected[r.export_id] = (reason is None, reason, len(data) if reason is None else None)
     got = {r.export_id: (r.accepted, r.reason, r.n_rows) for r in sheet_load_history(df).collect()}
     assert got == expected
+
+
+def _long_exports(spark):
+    """Made-up tiers exports in one partition, with more text than is split at a time."""
+    rows = [(k, "tiers", datetime(2026, 3, 2, k), "s,tier,desk\n" + "".join(f"X:{i},t{k},d{i % 7}\n" for i in range(20_000))) for k in range(5)]
+    return spark.createDataFrame(rows, "export_id long, sheet_id string, exported_at timestamp_ntz, content string").coalesce(1)
+
+
+def test_unlisted_symbols_of_long_exports(spark):
+    trades = spark.createDataFrame([("X:19999", 1), ("Y:1", 2), ("Y:1", 5)], "s string, t long")
+    found = sheets.unlisted_symbols(trades, sheets.refresh_sheet(_long_exports(spark), "tiers"))
+    assert [tuple(r) for r in found.collect()] == [("Y:1", 2, 2, 5)]
