@@ -192,3 +192,9 @@ def test_unlisted_symbols_of_long_exports(spark):
     trades = spark.createDataFrame([("X:19999", 1), ("Y:1", 2), ("Y:1", 5)], "s string, t long")
     found = sheets.unlisted_symbols(trades, sheets.refresh_sheet(_long_exports(spark), "tiers"))
     assert [tuple(r) for r in found.collect()] == [("Y:1", 2, 2, 5)]
+
+
+def test_tier_trades_of_long_exports(spark):
+    trades = spark.createDataFrame([("X:19999", 1, 2, 3), ("Y:1", 2, 2, 3)], "s string, t long, p int, v int")
+    found = sheets.tier_trades(trades, sheets.refresh_sheet(_long_exports(spark), "tiers"))
+    assert [tuple(r) for r in found.collect()] == [("X:19999", 1, 2, 3, "t4", "d0")]
