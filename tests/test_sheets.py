@@ -108,6 +108,48 @@ def test_streamed_refresh_equals_batch(spark, append, tmp_path):
         sorted(map(tuple, expected.collect()), key=str)
 
 
+def test_refresh_jobs_do_not_grow_with_exports(spark, tmp_path):
+    from tidelake.streaming import pipelines as run
+
+    # made-up exports, each accepted
+    jobs = []
+    for n in (2, 12):
+        exports(spark, [GOOD, NEWER] * (n // 2)).coalesce(1).write.parquet(f"{tmp_path}/landing{n}")
+        query = run.start_sheet_refresh(spark, f"{tmp_path}/landing{n}", "sheet-a", f"{tmp_path}/t{n}", f"{tmp_path}/c{n}", append=True)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))))
+        assert run.read_refreshed_sheet(spark, f"{tmp_path}/t{n}", append=True).count() == 2 * n
+    assert 0 < jobs[0] == jobs[1]
+
+
+def test_interrupted_refresh_goes_on(spark, tmp_path, monkeypatch):
+    from tidelake.streaming import pipelines as run
+
+    # made-up exports with columns named like the folders that a refresh writes
+    bodies = [f"Load,Export0\na{k},b{k}\n" for k in range(4)]
+    exports(spark, bodies).coalesce(1).write.parquet(f"{tmp_path}/landing")
+    add, moved = run._add_folder, []
+
+    def stops_at_third(session, written, path):
+        if len(moved) == 2:
+            (tmp_path / "t" / "load=0.2").mkdir()
+            (tmp_path / "t" / "load=0.2" / "half").write_text("half a file")
+            raise OSError("made-up failure")
+        moved.append(path)
+        add(session, written, path)
+
+    places = f"{tmp_path}/landing", "sheet-a", f"{tmp_path}/t", f"{tmp_path}/c"
+    monkeypatch.setattr(run, "_add_folder", stops_at_third)
+    with pytest.raises(Exception, match="made-up failure"):
+        run.start_sheet_refresh(spark, *places, append=True)
+    assert run.read_refreshed_sheet(spark, places[2], append=True).count() == 2
+    monkeypatch.setattr(run, "_add_folder", add)
+    run.start_sheet_refresh(spark, *places, append=True)
+    table = run.read_refreshed_sheet(spark, places[2], append=True)
+    assert table.columns == ["load", "export0"]
+    assert sorted(map(tuple, table.collect())) == [(f"a{k}", f"b{k}") for k in range(4)]
+    assert [tuple(r) for r in run.read_refreshed_sheet(spark, places[2]).collect()] == [("a3", "b3")]
+
+
 def test_asof_tiers(spark):
     from decimal import Decimal
 
