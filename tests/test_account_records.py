@@ -1,14 +1,16 @@
 """Queries over everything landed about an account, against plain Python over the records' JSON."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal, getcontext
 
 import pytest
 
+from tidelake.functions.trades import PARITY_DECIMAL, trade_schema
 from tidelake.jobs import accounts as jobs
 from tidelake.jobs import table, trades
 from tidelake.plans import positions, repairs
+from tidelake.workspace import fresh_name
 
 getcontext().prec = 60
 HOUSE = jobs.HOUSE_ACCOUNT
@@ -136,3 +138,25 @@ def test_only_wrong_trades_differ(spark):
     rows = lambda *trades: spark.createDataFrame([(None, None, s, t, None) for s, t in trades], repairs.trade_schema())
     found = repairs.content_differences(rows((None, None), ("a", 1), ("a", 1), ("b", 2)), rows((None, None), (None, None), ("a", 1), ("b", 2)))
     assert {(r["s"], r["n_table"], r["n_topic"]) for r in found.collect()} == {(None, 1, 2), ("a", 2, 1)}
+
+
+def test_repair_reads_the_topic_once(spark):
+    # made-up records: one landed twice, two with the same trade, an unreadable one and one without a value
+    values = ['{"c":1,"p":12345.5,"s":"A:B","t":1,"v":2}', '{"s":"A:B","t":2}', '{"s":"A:B","t":2}', "{", None]
+    landed = [(v and bytearray(v.encode()), "trades", 0, i) for i, v in enumerate(values)]
+    landed.append(landed[0])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    records = spark.createDataFrame(spark.sparkContext.parallelize(landed, 2).map(counted), "value binary, topic string, partition int, offset long")
+    rows = [(None, None, "A:B", 1, None), (None, None, "A:B", 2, None), (None, None, None, None, None), (None, None, None, None, None), (None, None, "gone", 3, None)]
+    damaged = spark.createDataFrame(rows, trade_schema(PARITY_DECIMAL))
+    name = fresh_name("repaired")
+    wrong = repairs.repair_trade_table(damaged, records, name)
+    assert read.value == len(landed)
+    large = (Decimal(1), Decimal("12345.5"), "A:B", 1, Decimal(2))
+    assert {tuple(r) for r in wrong.collect()} == {(*large, 0, 1), (*rows[0], 1, 0), (*rows[1], 1, 2), (*rows[4], 1, 0)}
+    assert Counter(map(tuple, spark.table(name).collect())) == {large: 1, rows[1]: 2, rows[2]: 2}

repair_trade_table: write the topic's trades once, without joins

Symptom: a repair read and typed the whole topic twice, read the damaged table twice, and sorted and joined both with the list of differences.
Evidence: over 1.5 million landed records it read 14.0 million rows, shuffled 735 MB and took 2016 task seconds per GB; the last stage, two sort-merge joins, was the slowest.
Fix: the repaired table holds exactly the topic's trades, so they are written to it first, and the damaged table is then compared with what was written.
Effect: at 1 GB of input CPU 2090 -> 983 s, shuffle 7.03 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.51 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 9764 -> 7163 s, shuffle 41.18 -> 21.43 GB, spill 4.04 -> 4.33 GB, read 20.21 -> 15.13 GB, longest task 60 -> 69 s, peak JVM execution memory of a task 973 -> 805 MB; with hot keys, at 1 GB of input CPU 1813 -> 1176 s, shuffle 7.04 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.51 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +26,11 @@ def content_differences(table: DataFrame, right: DataFrame) -> DataFrame:
 def repair_trade_table(table: DataFrame, records: DataFrame, repaired: str) -> DataFrame:
     """Write ``table`` to the catalog as ``repaired``, holding exactly the trades of the topic's ``records``.
 
-    Returns what was wrong. Rows whose content is right stay; of every other content the table's rows are
-    replaced by the topic's. A second repair finds no difference.
+    Returns what was wrong. A table without differences holds the topic's trades, copies included, so these
+    are written once and then compared with ``table``. A second repair finds no difference.
     """
-    table, right = widened(table), typed_trades(records)
-    path = new_location(table.sparkSession, "trade_differences")
-    content_differences(table, right).write.parquet(path)
-    wrong = table.sparkSession.read.parquet(path)
-    changed = wrong.select(*(F.col(c).alias(f"_{c}") for c in TRADE_FIELDS))
-    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in TRADE_FIELDS))
-    table.join(changed, same, "left_anti").unionByName(right.join(changed, same, "left_semi")).write.saveAsTable(repaired)
-    return wrong
+    spark = table.sparkSession
+    typed_trades(records).write.saveAsTable(repaired)
+    path = new_location(spark, "trade_differences")
+    content_differences(widened(table), spark.table(repaired)).write.parquet(path)
+    return spark.read.parquet(path)
