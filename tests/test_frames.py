@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tidelake.plans.frames import frame_kind_counts, frames_to_topic, rejected_frames
+from tidelake.plans.frames import frame_kind_counts, frame_latency, frames_to_topic, rejected_frames
 
 
 def expected_reason(text):
@@ -97,6 +97,28 @@ def test_odd_data_and_trailing_text_are_judged_not_fatal(spark):
     assert frames_to_topic(frames).count() == 1
 
 
+def test_each_frame_is_judged_once(spark):
+    frames = spark.createDataFrame([], "frame_id long, received_at timestamp_ntz, frame string")
+    for query in (frames_to_topic, frame_latency):
+        plan = query(frames)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("forall(") == 1
+
+
+def test_fields_of_every_json_type(spark):
+    # made-up trades whose fields hold every JSON type, or lack one
+    values = ["null", "true", "5", "5.5", "1e3", "99999999999999999999", '"5"', "[1]", '{"s":"A"}']
+    trades = [{"s": '"A:B"', "t": "7"} | {field: value} for field in "cpvstx" for value in values] + [{"s": '"A:B"'}, {"t": "7"}]
+    texts = ["{" + ",".join(f'"{k}":{v}' for k, v in trade.items()) + "}" for trade in trades] + values
+    rows = [(i, None, f'{{"type":"trade","data":[{{"s":"C:D","t":1}},{text}]}}') for i, text in enumerate(texts)]
+    frames = spark.createDataFrame(rows, "frame_id long, received_at timestamp, frame string")
+    want = {i: expected_reason(frame) for i, _, frame in rows}
+    assert {r.frame_id: r.reason for r in rejected_frames(frames).collect()} == {i: reason for i, reason in want.items() if reason}
+    assert {(r.frame_id, r.pos, r.c, r.p, r.s, r.t, r.v) for r in frames_to_topic(frames).collect()} == {
+        (i, pos, *(float(e.get(n) or 0) for n in "cp"), e["s"], e["t"], float(e.get("v") or 0))
+        for i, _, frame in rows if not want[i] for pos, e in enumerate(json.loads(frame)["data"])
+    }
+
+
 def test_large_frames_reach_the_table_whole(spark, tmp_path):
     from tidelake.streaming.pipelines import read_stream, start_frames_to_topic
     from tidelake.streaming.tables import start_trade_ingest

@@ -29,24 +29,15 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _is_number(v: Column) -> Column:
-    k = _kind(v)
-    return k.isin("BIGINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
-
-
 def _trade_ok(e: Column) -> Column:
+    def kind(field: str) -> Column:
+        return F.coalesce(_kind(F.variant_get(e, f"$.{field}", "variant")), F.lit("VOID"))
+
     def num_ok(field: str) -> Column:
-        x = F.variant_get(e, f"$.{field}", "variant")
-        return x.isNull() | (_kind(x) == "VOID") | _is_number(x)
-
-    return (
-        _kind(e).startswith("OBJECT")
-        & (F.coalesce(_kind(F.variant_get(e, "$.s", "variant")), F.lit("")) == "STRING")
-        & (F.coalesce(_kind(F.variant_get(e, "$.t", "variant")), F.lit("")) == "BIGINT")
-        & num_ok("c")
-        & num_ok("p")
-        & num_ok("v")
-    )
+        return kind(field).rlike("^(VOID|BIGINT|DOUBLE|FLOAT|DECIMAL)")
+
+    # an element that is no object has no s
+    return (kind("s") == "STRING") & (kind("t") == "BIGINT") & num_ok("c") & num_ok("p") & num_ok("v")
 
 
 def parse_frames(frames: DataFrame, *keep: str) -> DataFrame:
@@ -60,36 +51,28 @@ def parse_frames(frames: DataFrame, *keep: str) -> DataFrame:
     seal = F.md5(F.col("frame"))
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("frame"), F.lit(',"'), seal, F.lit('"]')))
     base = with_parsed(frames, wrapped, "w", "frame_id", "received_at", "frame", *keep)
-    root = F.variant_get(F.col("w"), "$[0]", "variant")
-    one_object = (
-        F.col("w").isNotNull()
-        & (F.size(F.variant_get(F.col("w"), "$", "array<variant>")) == 2)
-        & F.coalesce(F.try_variant_get(F.col("w"), "$[1]", "string") == seal, F.lit(False))
-        & F.coalesce(_kind(root).startswith("OBJECT"), F.lit(False))
-    )
-    type_v = F.variant_get(root, "$.type", "variant")
-    has_type = F.coalesce(_kind(type_v) == "STRING", F.lit(False))
-    ftype = F.variant_get(root, "$.type", "string")
-    data_v = F.variant_get(root, "$.data", "variant")
-    data_is_array = F.coalesce(_kind(data_v).startswith("ARRAY"), F.lit(False))
-    elements = F.when(data_is_array, F.try_variant_get(root, "$.data", "array<variant>"))
+    # null unless it is an object; data is null unless it is an array
+    root = F.try_variant_get(F.col("w"), "$[0]", "struct<type variant, data array<variant>>")
     stage = base.select(
-        "frame_id", "received_at", "frame", one_object.alias("one_object"),
-        has_type.alias("has_type"), ftype.alias("ftype"), data_is_array.alias("data_is_array"),
-        elements.alias("elements"), *keep,
+        "frame_id", "received_at", "frame", root.alias("root"),
+        F.coalesce(F.try_variant_get(F.col("w"), "$[1]", "string") == seal, F.lit(False)).alias("sealed"), *keep,
     )
-    is_trade = F.col("ftype") == "trade"
+    one_object = F.col("sealed") & F.col("root").isNotNull()
+    has_type = F.coalesce(_kind(F.col("root.type")) == "STRING", F.lit(False))
+    ftype = F.variant_get(F.col("root.type"), "$", "string")
+    is_trade = ftype == "trade"
+    elements = F.col("root.data")
     reason = (
-        F.when(~F.col("one_object"), NOT_JSON)
-        .when(~F.col("has_type"), NO_TYPE)
-        .when(is_trade & ~F.col("data_is_array"), NO_DATA)
-        .when(is_trade & ~F.forall("elements", _trade_ok), BAD_TRADE)
+        F.when(~one_object, NOT_JSON)
+        .when(~has_type, NO_TYPE)
+        .when(is_trade & elements.isNull(), NO_DATA)
+        .when(is_trade & ~F.forall(elements, _trade_ok), BAD_TRADE)
     )
     return stage.select(
         "frame_id", "received_at", "frame",
-        F.when(F.col("one_object") & F.col("has_type"), F.col("ftype")).alias("type"),
+        F.when(one_object & has_type, ftype).alias("type"),
         reason.alias("reason"),
-        F.when(reason.isNull() & is_trade, F.col("elements")).alias("trades"),
+        F.when(reason.isNull() & is_trade, elements).alias("trades"),
         *keep,
     )
 
@@ -99,9 +82,10 @@ def frame_trades(parsed: DataFrame) -> DataFrame:
 
     Absent or null c, p and v become 0, as the producer publishes them.
     """
-    exploded = parsed.where(F.col("trades").isNotNull()).select(
-        "frame_id", "received_at", F.posexplode("trades").alias("pos", "e")
-    )
+    # a filter on trades, such as Spark adds to an inner explode, would judge each frame again
+    exploded = parsed.select(
+        "frame_id", "received_at", F.posexplode_outer("trades").alias("pos", "e")
+    ).where(F.col("pos").isNotNull())
 
     def num(field: str) -> Column:
         return F.coalesce(F.variant_get(F.col("e"), f"$.{field}", "double"), F.lit(0.0))
