@@ -104,6 +104,19 @@ def test_each_frame_is_judged_once(spark):
         assert plan.count("forall(") == 1
 
 
+def test_latency_moves_only_ids_and_times(spark):
+    # made-up frames: one landed twice, the same text under another id, one without an arrival time, two without trades
+    text = '{"type":"trade","data":[{"s":"A:B","t":1000,"p":1},{"s":"A:B","t":1000,"p":1},{"s":"A:B","t":-70000}]}'
+    rows = [(1, 2, text), (1, 2, text), (2, 2, text), (3, None, text), (4, 2, None), (5, 2, "{")]
+    frames = spark.createDataFrame(rows, "frame_id long, seconds long, frame string").selectExpr(
+        "frame_id", "timestamp_ntz'1970-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, seconds) AS received_at", "frame"
+    )
+    found = frame_latency(frames)
+    assert {(r.hour and r.hour.minute, *r[1:]) for r in found.collect()} == {(0, 6, 74_000 / 3, 72_000, 2), (None, 3, None, None, 0)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not any(f"$.{field}, DoubleType" in plan for field in "cpv")
+
+
 def test_fields_of_every_json_type(spark):
     # made-up trades whose fields hold every JSON type, or lack one
     values = ["null", "true", "5", "5.5", "1e3", "99999999999999999999", '"5"', "[1]", '{"s":"A"}']

frame_latency: move only ids and times of the trades

Symptom: the hourly lag of trades took 522 seconds of JVM CPU per GB of frames and shuffled 42 MB to drop copies of frames.
Evidence: the plan read condition, price, symbol and volume of every trade, hashed them and sent them through the shuffle, though the lag needs none of them.
Fix: copies of a frame are identical rows, so only the frame's id and arrival and the trade's position and time are read and compared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 709 -> 307 s, shuffle 0.44 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 52 -> 17 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 3135 -> 972 s, shuffle 2.66 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 121 -> 35 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 697 -> 313 s, shuffle 0.44 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 52 -> 17 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -64,7 +64,8 @@ def frame_kind_counts(frames: DataFrame) -> DataFrame:
 
 def frame_latency(frames: DataFrame) -> DataFrame:
     """Hourly lag between trade time and frame arrival for published trades."""
-    trades = frame_trades(parse_frames(frames)).distinct()
+    # copies of a frame are identical rows, so its id, the position and the times tell its trades apart
+    trades = frame_trades(parse_frames(frames)).select("frame_id", "received_at", "pos", "t").distinct()
     received = instant(F.col("received_at"))
     # a lag beyond 64 bits is counted, but has no number
     lag = F.try_subtract(F.unix_millis(received), F.col("t"))
